@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmix.operators import aggregates, ranking
+from salesmix.operators import aggregates, audits, ranking
 from salesmix.operators.cleaning import (
     amount_with_freight as price_plus_freight,
     cast_measures as cast_line_measures,
@@ -27,7 +27,8 @@ from salesmix.functions.tiers import tier_code as tier_code_of, tier_label as ti
 from salesmix.operators import views
 from salesmix.plans import detail as detail_plan
 from salesmix.plans import report as report_plan
-from salesmix.sources.raw import RawTables
+from salesmix.schemas import RAW_TABLES
+from salesmix.sources.raw import RawTables, read_raw
 
 
 def _detail(spark: SparkSession, tables_dir: str, keep_blanks: bool = False) -> DataFrame:
@@ -88,7 +89,9 @@ def filter_has_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose product has a category (neither NULL nor '')."""
     raw = RawTables(spark, tables_dir)
     items = raw.items.select("order_id", "order_item_id", "product_id")
-    return keep_categorized(attach_products(items, raw.products))
+    return keep_categorized(attach_products(items, raw.products)).select(
+        "order_id", "order_item_id", "product_id", "product_category_name"
+    )
 
 
 def filter_has_price(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,3 +331,20 @@ def detail_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairings the detail drops, with the reason for each."""
     raw = RawTables(spark, tables_dir)
     return detail_plan.quarantine(raw.items, raw.orders, raw.products, raw.translation)
+
+
+def duplicate_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids stored more than once, with how many lines each multiplies."""
+    raw = RawTables(spark, tables_dir)
+    return audits.duplicate_order_keys(raw.orders, raw.items)
+
+
+def missing_translation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source categories in use without a usable English name."""
+    raw = RawTables(spark, tables_dir)
+    return audits.missing_translations(raw.products, raw.translation, raw.items)
+
+
+def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULL, blank and distinct cells per column of every raw table."""
+    return audits.profile_tables({t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})

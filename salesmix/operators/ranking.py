@@ -67,16 +67,21 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, num_partiti
 def attach_totals(summary: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Put total units and total rounded revenue on every summary row.
 
-    Without ``partition_by`` the totals are one row, broadcast to every row; with
-    it, totals are per group and joined on the group columns.
+    Without ``partition_by`` the totals are one row, broadcast to every row.
+    With it, totals are per group, computed by a window partitioned on the
+    group columns (a NULL group value forms its own group).
     """
-    parts = partition_by or []
-    totals = summary.groupBy(*parts).agg(
-        F.sum("sales_quantity").cast("bigint").alias("total_quantity"),
-        F.sum(F.col("sales_amount").try_cast("decimal(38,2)")).alias("_total_amount"),
-    ).withColumn("total_sales_amount", F.col("_total_amount").cast("double")).drop("_total_amount")
-    if parts:
-        return summary.join(totals, on=parts, how="left")
+    units = F.sum("sales_quantity")
+    amount = F.sum(F.col("sales_amount").try_cast("decimal(38,2)"))
+    if partition_by:
+        w = Window.partitionBy(*partition_by)
+        return summary.withColumns({
+            "total_quantity": units.over(w).cast("bigint"),
+            "total_sales_amount": amount.over(w).cast("double"),
+        })
+    totals = summary.agg(
+        units.cast("bigint").alias("total_quantity"), amount.cast("double").alias("total_sales_amount")
+    )
     return summary.crossJoin(F.broadcast(totals))
 
 
