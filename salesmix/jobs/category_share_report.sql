@@ -1,4 +1,4 @@
--- uses: sales_detail, category_summary
+-- uses: project_detail, sales_detail, category_summary
 -- Shares of units and rounded revenue, exact and rounded half away from zero; rank and tier label.
 WITH s AS (
     SELECT *, CAST(round(CAST(sales_amount AS DECIMAL(38,2)) * 100) AS HUGEINT) AS cents

@@ -1,4 +1,4 @@
--- uses: sales_detail, category_summary, category_share_report
+-- uses: project_detail, sales_detail, category_summary, category_share_report
 -- Distinct categories, total units, exact total of rounded revenues, summed product counts.
 SELECT CAST(count(DISTINCT category_name_en) AS BIGINT) AS category_count,
        CAST(coalesce(sum(sales_quantity), 0) AS BIGINT) AS total_units,

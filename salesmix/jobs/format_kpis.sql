@@ -1,4 +1,4 @@
--- uses: sales_detail, category_summary, category_share_report, dashboard_headline_kpis
+-- uses: project_detail, sales_detail, category_summary, category_share_report, dashboard_headline_kpis
 -- Headline figures as text with thousands separators; money with two decimals.
 SELECT format('{:,}', category_count) AS category_count_text,
        format('{:,}', total_units) AS total_units_text,

@@ -1,4 +1,4 @@
--- uses: sales_detail, category_summary, category_share_report
+-- uses: project_detail, sales_detail, category_summary, category_share_report
 -- Revenue share of each top-ten category within the top ten.
 WITH top AS (
     SELECT *, CAST(round(CAST(sales_amount AS DECIMAL(38,2)) * 100) AS HUGEINT) AS cents
