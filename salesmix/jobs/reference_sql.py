@@ -15,21 +15,23 @@ _DIR = Path(__file__).parent
 
 
 @lru_cache(maxsize=None)
-def _text(name: str) -> str:
+def _text(name: str, extra_dir: Path | None = None) -> str:
+    if extra_dir is not None and (extra_dir / f"{name}.sql").exists():
+        return (extra_dir / f"{name}.sql").read_text(encoding="utf-8")
     return (_DIR / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _uses(name: str) -> list[str]:
-    first = _text(name).splitlines()[0]
+def _uses(name: str, extra_dir: Path | None = None) -> list[str]:
+    first = _text(name, extra_dir).splitlines()[0]
     if first.startswith("-- uses:"):
         return [u.strip() for u in first.removeprefix("-- uses:").split(",") if u.strip()]
     return []
 
 
-def _dependencies(name: str, seen: list[str]) -> list[str]:
-    for dep in _uses(name):
+def _dependencies(name: str, seen: list[str], extra_dir: Path | None = None) -> list[str]:
+    for dep in _uses(name, extra_dir):
         if dep not in seen:
-            _dependencies(dep, seen)
+            _dependencies(dep, seen, extra_dir)
             seen.append(dep)
     return seen
 
@@ -39,11 +41,15 @@ def available() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The self-contained DuckDB statement of ``name`` over the raw tables."""
-    deps = _dependencies(name, [])
-    body = _text(name).rstrip().rstrip(";")
+def reference_sql(name: str, extra_dir: str | Path | None = None) -> str:
+    """The self-contained DuckDB statement of ``name`` over the raw tables.
+
+    ``extra_dir`` is a further folder of statements, searched first.
+    """
+    extra = Path(extra_dir) if extra_dir is not None else None
+    deps = _dependencies(name, [], extra)
+    body = _text(name, extra).rstrip().rstrip(";")
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_text(d).rstrip().rstrip(';')}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{_text(d, extra).rstrip().rstrip(';')}\n)" for d in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
