@@ -4,12 +4,14 @@ All joins are left equi-joins on exact text, as the exports are matched: a line
 with no partner keeps NULLs, and a key repeated on the right multiplies the
 line (orders may repeat; nothing is silently de-duplicated).
 
-Join strategy is left to Spark: the optimizer broadcasts a side whose estimated
-size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution
-re-plans from measured shuffle sizes, splitting a skewed partition (a hot
-product can hold a large share of all lines) when skew-join handling is on.
-The only explicit broadcast is of the category translation, and only after
-checking that it really is a small dictionary.
+Join strategy is left to Spark, which checks sizes itself: the optimizer
+broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` (the category translation, a fixed
+dictionary, always is), and adaptive execution re-plans from measured shuffle
+sizes, turning a join into a broadcast join only when the measured side is
+small, and splitting a skewed partition (a hot product can hold a large share
+of all lines) when skew-join handling is on.  No side is broadcast by hint,
+since orders and products grow with the data.
 """
 
 from __future__ import annotations
@@ -17,20 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension table is broadcast explicitly.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` when it holds at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check itself is cheap
-    whatever the table's size; above the bound the join is left to the planner.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_orders(items: DataFrame, orders: DataFrame, columns: tuple[str, ...] = ("order_status", "order_purchase_timestamp")) -> DataFrame:
     """Attach order columns to each line; lines with no order keep NULLs."""
     right = orders.select("order_id", *columns)
@@ -48,9 +36,7 @@ def join_translation(lines: DataFrame, translation: DataFrame) -> DataFrame:
 
     A NULL category matches nothing (SQL equality), so it keeps a NULL name.
     """
-    right = broadcast_if_bounded(
-        translation.select("product_category_name", "product_category_name_english")
-    )
+    right = translation.select("product_category_name", "product_category_name_english")
     return lines.join(right, on="product_category_name", how="left")
 
 

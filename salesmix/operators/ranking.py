@@ -9,8 +9,8 @@ checkpointed, each row takes its position inside its partition, and the
 per-partition row counts (one small row per partition) give each partition's
 offset.
 
-Grand totals are a one-row aggregate attached with a broadcast cross join; the
-broadcast side is exactly one row.
+Grand totals of a gathered summary are a window over it; for a distributed
+summary they are a one-row aggregate broadcast to every row (exactly one row).
 """
 
 from __future__ import annotations
@@ -64,25 +64,32 @@ def global_row_number(df: DataFrame, order: list[Column], name: str, num_partiti
     )
 
 
-def attach_totals(summary: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+def attach_totals(
+    summary: DataFrame, partition_by: list[str] | None = None, gather: bool = True
+) -> DataFrame:
     """Put total units and total rounded revenue on every summary row.
 
-    Without ``partition_by`` the totals are one row, broadcast to every row.
-    With it, totals are per group, computed by a window partitioned on the
-    group columns (a NULL group value forms its own group).
+    With ``gather`` (a summary small enough for one task, such as one row per
+    category) the totals are a window over the whole summary, so the summary is
+    computed once and shares the single exchange the rank window needs anyway.
+    Without it, the summary is checkpointed and the one-row totals are
+    broadcast to every row.  ``partition_by`` computes totals per group with a
+    window partitioned on the group columns (a NULL value forms its own group).
     """
     units = F.sum("sales_quantity")
     amount = F.sum(F.col("sales_amount").try_cast("decimal(38,2)"))
-    if partition_by:
-        w = Window.partitionBy(*partition_by)
+    if partition_by or gather:
+        w = Window.partitionBy(*(partition_by or []))
         return summary.withColumns({
             "total_quantity": units.over(w).cast("bigint"),
             "total_sales_amount": amount.over(w).cast("double"),
         })
-    totals = summary.agg(
+    ensure_checkpoint_dir(summary.sparkSession)
+    stored = summary.checkpoint(eager=True)
+    totals = stored.agg(
         units.cast("bigint").alias("total_quantity"), amount.cast("double").alias("total_sales_amount")
     )
-    return summary.crossJoin(F.broadcast(totals))
+    return stored.crossJoin(F.broadcast(totals))
 
 
 def add_shares(summary_with_totals: DataFrame) -> DataFrame:
@@ -112,7 +119,7 @@ def share_report(
     instance per month), which keeps each window's input to one group.
     """
     parts = partition_by or []
-    with_totals = add_shares(attach_totals(summary, parts))
+    with_totals = add_shares(attach_totals(summary, parts, gather=(ranking != "global")))
     order = rank_order("sales_amount", key)
     if ranking == "global" and not parts:
         ranked = global_row_number(with_totals, order, "sales_amount_rank")

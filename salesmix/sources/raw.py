@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmix.schemas import RAW_COLUMNS
+from salesmix.schemas import text_schema
 
 
 def table_path(tables_dir: str, table: str) -> str:
@@ -22,9 +22,12 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """A raw ``ods_*`` table with its export columns, all as text."""
-    df = spark.read.parquet(table_path(tables_dir, table))
-    return df.select([df[c].cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    """A raw ``ods_*`` table with its export columns, all as text.
+
+    The text schema is imposed at the scan, which skips schema inference (a
+    footer read per file on the driver) and reads only the export's columns.
+    """
+    return spark.read.schema(text_schema(table)).parquet(table_path(tables_dir, table))
 
 
 class RawTables:
