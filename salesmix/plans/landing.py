@@ -9,11 +9,13 @@ dynamic partition overwrite, so other deliveries' content stays.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmix.operators.deliveries import dataset_file_names, missing_datasets, skip_ingested
 from salesmix.schemas import DATASET_FILES
+from salesmix.session import ensure_checkpoint_dir
 from salesmix.sources.archives import archive_members, archive_records
 
 
@@ -39,7 +41,10 @@ def land_deliveries(
     records landed.
     """
     required = tuple(sorted(datasets))
-    members = archive_members(archives)
+    spark = archives.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The member listing (one row per archive member) feeds several branches below; list once.
+    members = archive_members(archives).persist(StorageLevel.MEMORY_AND_DISK)
     present = dataset_file_names(members)
     missing = missing_datasets(archives, present, required)
     incomplete = missing.select("delivery_id").distinct()
@@ -49,6 +54,9 @@ def land_deliveries(
 
     records = archive_records(complete).join(to_load, on=["delivery_id", "file_name"], how="left_semi")
     records = records.withColumn("table_name", _table_of(F.col("file_name"), datasets))
+    # Unpacked once, used by the write and the counts; spills to disk when large and is
+    # recomputed from the archives if an executor holding it is lost.
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     (
         records.repartition("table_name", "delivery_id")
         .sortWithinPartitions("table_name", "delivery_id", "member_path", "record_no")
@@ -74,9 +82,15 @@ def land_deliveries(
     blocked = archives.join(incomplete, on="delivery_id", how="left_semi").select(
         "delivery_id", F.explode(F.array(*[F.lit(n) for n in required])).alias("file_name")
     ).select("delivery_id", "file_name", F.lit("missing_source").alias("status"), F.lit(0).cast("bigint").alias("records"))
-    return (
+    # The status table (one row per archive and required file) is stored reliably in the
+    # checkpoint folder, so the result no longer needs the cached listing or records.
+    status = (
         landed_rows.unionByName(skipped)
         .unionByName(blocked)
         .withColumn("table_name", _table_of(F.col("file_name"), datasets))
         .select("delivery_id", "file_name", "table_name", "status", "records")
+        .checkpoint(eager=True)
     )
+    records.unpersist()
+    members.unpersist()
+    return status

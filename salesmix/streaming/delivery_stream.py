@@ -13,6 +13,7 @@ and nothing else:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,7 @@ def start_landing_stream(
         to_load = skip_ingested(wanted, already)
         records = archive_records(complete).join(to_load, on=["delivery_id", "file_name"], how="left_semi")
         records = records.withColumn("table_name", _table_of(F.col("file_name"), datasets))
+        records = records.persist(StorageLevel.MEMORY_AND_DISK)  # unpacked once for the write and the counts
         (
             records.repartition("table_name", "delivery_id")
             .sortWithinPartitions("table_name", "delivery_id", "member_path", "record_no")
@@ -102,6 +104,7 @@ def start_landing_stream(
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(f"{state}/landed")
         )
+        records.unpersist()
 
     writer = archives.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
