@@ -28,20 +28,29 @@ def to_cents(rounded: Column | str) -> Column:
     return (_col(rounded) * 100).try_cast(_WIDE_INT)
 
 
-def rounded_percent(part: Column | str, total: Column | str) -> Column:
-    """100 * part / total, exactly, rounded half away from zero to 2 places.
+def rounded_ratio(num: Column | str, den: Column | str, scale: int = 1) -> Column:
+    """scale * num / den, exactly, rounded half away from zero to 2 places.
 
-    ``part`` and ``total`` are whole numbers (units or cents).  With a = |part|
-    and t = |total|, the rounded hundredths are (20000*a + t) div (2*t), an
-    exact integer division on wide decimals, then signed.  NULL when the total
-    is 0 or either side is NULL.
+    ``num`` and ``den`` are whole numbers.  With a = |num| and t = |den|, the
+    rounded hundredths are (200*scale*a + t) div (2*t), an exact integer
+    division on wide decimals, then signed.  NULL when ``den`` is 0 or either
+    side is NULL.
     """
-    p = _col(part).try_cast(_WIDE_INT)
-    t = _col(total).try_cast(_WIDE_INT)
+    p = _col(num).try_cast(_WIDE_INT)
+    t = _col(den).try_cast(_WIDE_INT)
     a = F.abs(p)
     b = F.abs(t)
-    hundredths = F.call_function("div", a * F.lit(20000) + b, b * F.lit(2))
+    hundredths = F.call_function("div", a * F.lit(200 * scale) + b, b * F.lit(2))
     negative = (p < 0) != (t < 0)
     value = hundredths.try_cast("double") / F.lit(100.0)
     signed = F.when(negative & (hundredths != 0), -value).otherwise(value)
     return F.when(t != 0, signed)
+
+
+def rounded_percent(part: Column | str, total: Column | str) -> Column:
+    """100 * part / total, exactly, rounded half away from zero to 2 places.
+
+    ``part`` and ``total`` are whole numbers (units or cents); NULL when the
+    total is 0.
+    """
+    return rounded_ratio(part, total, 100)

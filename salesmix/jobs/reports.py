@@ -26,6 +26,7 @@ from salesmix.functions.parsing import parse_double, parse_timestamp_ntz
 from salesmix.functions.tiers import tier_code as tier_code_of, tier_label as tier_label_of
 from salesmix.operators import views
 from salesmix.plans import detail as detail_plan
+from salesmix.plans import order_insights
 from salesmix.plans import report as report_plan
 from salesmix.schemas import RAW_TABLES
 from salesmix.sources.raw import RawTables, read_raw
@@ -348,3 +349,15 @@ def missing_translation_audit(spark: SparkSession, tables_dir: str) -> DataFrame
 def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULL, blank and distinct cells per column of every raw table."""
     return audits.profile_tables({t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})
+
+
+def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, orders and paid value per payment type, with value shares."""
+    return order_insights.payment_type_mix(read_raw(spark, tables_dir, "ods_order_payments"))
+
+
+def category_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed orders, reviews and average score per category of the sales detail."""
+    return order_insights.category_review_scores(
+        _detail(spark, tables_dir), read_raw(spark, tables_dir, "ods_order_reviews")
+    )

@@ -72,6 +72,17 @@ def test_rounded_percent_exact_half_away_from_zero(spark):
     assert got == [w for _, _, w in PERCENT_CASES]
 
 
+AVERAGE_CASES = [(9, 2, 4.5), (33, 8, 4.13), (41, 8, 5.13), (10, 3, 3.33), (20, 3, 6.67), (7, 0, None), (-33, 8, -4.13)]
+
+
+def test_rounded_ratio_averages(spark):
+    from salesmix.functions.measures import rounded_ratio
+
+    df = spark.createDataFrame(AVERAGE_CASES, "s long, c long, want double")
+    got = [r.v for r in df.select(rounded_ratio("s", "c").alias("v")).collect()]
+    assert got == [w for _, _, w in AVERAGE_CASES]
+
+
 def test_tiers_and_decoding(spark):
     ranks = spark.createDataFrame([(r,) for r in (1, 10, 11, 30, 31, 99, None)], "r int")
     rows = ranks.select(tier_label("r").alias("l"), tier_code("r").alias("c")).collect()
