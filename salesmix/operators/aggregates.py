@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.functions.measures import round_money, to_cents
+from salesmix.functions.measures import round_money
 from salesmix.functions.parsing import exact_money
 
 
@@ -95,13 +95,10 @@ def grand_totals(summary: DataFrame) -> DataFrame:
 def approx_distinct(detail: DataFrame, key: str, column: str, name: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``column`` per key.
 
-    ``rsd`` is the relative standard deviation; at 0.01 nearly all estimates lie
-    within 3 %, and small sets are counted exactly by the sparse encoding.
-    State per group is a fixed-size sketch, so a hot key costs no more memory
-    than any other and partial aggregation merges sketches before the shuffle.
+    ``rsd`` is the relative standard deviation of the estimate; at 0.01 nearly
+    all estimates lie within 3 % (three standard deviations).  State per group
+    is a fixed-size sketch, so a hot key costs no more memory than any other
+    and partial aggregation merges sketches before the shuffle.
     """
     return detail.groupBy(key).agg(F.approx_count_distinct(column, rsd).alias(name))
 
-
-def cents(c: str) -> Column:
-    return to_cents(F.col(c))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def join_orders(items: DataFrame, orders: DataFrame, columns: tuple[str, ...] = ("order_status", "order_purchase_timestamp")) -> DataFrame:
     """Attach order columns to each line; lines with no order keep NULLs."""
     right = orders.select("order_id", *columns)

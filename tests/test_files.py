@@ -6,7 +6,6 @@ import datetime as dt
 import glob
 
 import pytest
-from pyspark.sql import functions as F
 
 from salesmix.schemas import DETAIL_SCHEMA, declared_schema
 from salesmix.sources import files, report_csv
