@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.operators import deliveries
 from salesmix.plans import landing, warehouse
-from salesmix.plans.detail import sales_detail as build_detail
+from salesmix.plans.detail import sales_detail as build_detail, write_detail_and_quarantine
 from salesmix.plans.report import category_share_report, category_summary
 from salesmix.schemas import RAW_TABLES
 from salesmix.session import new_work_dir
@@ -41,6 +41,16 @@ def clean_sales_detail(spark: SparkSession, tables_dir: str, fmt: str = "parquet
     return files.read_detail(spark, path, fmt)
 
 
+def detail_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the detail and the lines it drops side by side; return the dropped lines read back."""
+    raw = RawTables(spark, tables_dir)
+    work = new_work_dir(spark, "detail")
+    write_detail_and_quarantine(
+        raw.items, raw.orders, raw.products, raw.translation, f"{work}/sales_detail", f"{work}/detail_quarantine"
+    )
+    return spark.read.parquet(f"{work}/detail_quarantine")
+
+
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail written as Parquet (in parallel, replacing the path) and read back."""
     path = new_work_dir(spark, "detail-parquet")

@@ -14,6 +14,7 @@ blank category, a blank English name and unparsable price text are kept.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,7 +123,11 @@ def quarantine(items: DataFrame, orders: DataFrame, products: DataFrame, transla
     (the category is NULL or ''), 'bad_price' (price text NULL or not a number).
     Together with the detail, every pairing is accounted for exactly once.
     """
-    paired = pair_lines(items, orders, products, translation)
+    return quarantine_of(pair_lines(items, orders, products, translation))
+
+
+def quarantine_of(paired: DataFrame) -> DataFrame:
+    """The dropped pairings of a ``pair_lines`` result, with their reasons."""
     reason = (
         F.when(~F.col("product_found"), F.lit("unknown_product"))
         .when(~has_category(F.col("category_name_pt")), F.lit("no_category"))
@@ -139,3 +144,25 @@ def quarantine(items: DataFrame, orders: DataFrame, products: DataFrame, transla
             "reason",
         )
     )
+
+
+def write_detail_and_quarantine(
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    translation: DataFrame,
+    detail_path: str,
+    quarantine_path: str,
+) -> None:
+    """Write the detail and, next to it, the lines it drops, from one pairing.
+
+    The pairing is computed once and kept (memory, spilling to disk) for the two
+    Parquet writes, so the joins run once; it is recomputed from the raw tables
+    if an executor holding part of it is lost.
+    """
+    paired = pair_lines(items, orders, products, translation).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with_line_measures(typed_columns(paired.where(survives()))).write.mode("overwrite").parquet(detail_path)
+        quarantine_of(paired).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        paired.unpersist()

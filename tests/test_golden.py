@@ -100,3 +100,15 @@ def test_duplicate_order_row_multiplies_lines_but_not_direct_report(spark):
     direct = direct_share_report(t["items"], t["products"], t["translation"])
     flagship = category_share_report(category_summary(sales_detail(t["items"], t["orders"], t["products"], t["translation"])))
     assert _report_rows(direct) == _report_rows(flagship)
+
+
+def test_detail_and_quarantine_written_side_by_side(spark, scratch):
+    from salesmix.plans.detail import write_detail_and_quarantine
+
+    t = golden_tables(spark)
+    write_detail_and_quarantine(t["items"], t["orders"], t["products"], t["translation"],
+                                str(scratch / "sales_detail"), str(scratch / "detail_quarantine"))
+    detail = spark.read.parquet(str(scratch / "sales_detail"))
+    dropped = spark.read.parquet(str(scratch / "detail_quarantine"))
+    assert detail.count() == 6 and dropped.count() == 4
+    assert sorted(r.reason for r in dropped.collect()) == ["bad_price", "bad_price", "no_category", "unknown_product"]
