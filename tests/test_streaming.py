@@ -57,13 +57,13 @@ def test_summary_stream_survives_restart_and_replay(spark, data_root, scratch):
     tables = str(data_root / "odd")
     raw = RawTables(spark, tables)
     files = _split(raw.items, scratch, 5)
-    inbox, state, summary, ck = scratch / "inbox", str(scratch / "state"), str(scratch / "summary"), scratch / "ck"
+    inbox, summary, ck = scratch / "inbox", str(scratch / "summary"), scratch / "ck"
     _arrive(files[:3], inbox)
 
     def run():
         items = sales_stream.read_item_stream(spark, str(inbox), 1)
         sales_stream.start_summary_stream(
-            items, raw.orders, raw.products, raw.translation, state, summary, str(ck)
+            items, raw.orders, raw.products, raw.translation, summary, str(ck)
         ).awaitTermination()
 
     run()
