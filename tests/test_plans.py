@@ -49,3 +49,62 @@ def test_seller_rank_is_not_gathered(spark, data_root):
     for node in _node_ids(text, "Exchange", "SinglePartition"):
         # only the per-partition row counts (one row per partition) are gathered, for the offsets
         assert "Input [2]: [_part" in blocks[node] and "_rows" in blocks[node]
+
+
+def test_hot_product_join_is_split_when_not_broadcast(spark):
+    """With broadcasts off and small skew thresholds, adaptive execution splits the hot product's partition."""
+    from pyspark.sql import functions as F
+
+    from salesmix.plans.detail import sales_detail
+    from salesmix.plans.report import category_summary
+    from salesmix.schemas import text_schema
+
+    # Made-up lines: one product holds half of all lines.
+    n = 40_000
+    lines = spark.range(n).select(
+        F.concat(F.lit("o"), (F.col("id") % 9000).cast("string")).alias("order_id"),
+        F.lit("1").alias("order_item_id"),
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("p"), (F.col("id") % 500).cast("string")))
+        .alias("product_id"),
+        F.lit("s1").alias("seller_id"),
+        F.lit(None).cast("string").alias("shipping_limit_date"),
+        F.lit("10.00").alias("price"),
+        F.lit("1.00").alias("freight_value"),
+    )
+    products = spark.range(500).select(
+        F.concat(F.lit("p"), F.col("id").cast("string")).alias("product_id"),
+        F.concat(F.lit("cat"), (F.col("id") % 7).cast("string")).alias("product_category_name"),
+    ).unionByName(spark.createDataFrame([("hot", "cat0")], "product_id string, product_category_name string"))
+    products = products.select([F.col(c) if c in products.columns else F.lit(None).cast("string").alias(c)
+                                for c in text_schema("ods_products").names])
+    orders = spark.range(9000).select(
+        F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"),
+        *[F.lit(None).cast("string").alias(c) for c in text_schema("ods_orders").names[1:]],
+    )
+    translation = spark.createDataFrame([("cat0", "zero")], text_schema("ods_product_category_translation"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        summary = category_summary(sales_detail(lines, orders, products, translation))
+        rows = {r.category_name_en: (r.sales_quantity, r.sales_amount) for r in summary.collect()}
+        final_plan = summary._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sum(q for q, _ in rows.values()) == n
+    assert rows["zero"][0] == n // 2 + sum(1 for i in range(1, n, 2) if (i % 500) % 7 == 0)
+    assert "skew=true" in final_plan
