@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.operators import deliveries
 from salesmix.plans import landing, warehouse
-from salesmix.plans.detail import sales_detail as build_detail, write_detail_and_quarantine
-from salesmix.plans.report import category_share_report, category_summary
+from salesmix.plans import detail as detail_plan
+from salesmix.plans import report as report_plan
 from salesmix.schemas import RAW_TABLES
 from salesmix.session import new_work_dir
 from salesmix.sources import archives as archive_source
@@ -23,11 +23,11 @@ from salesmix.sources.raw import RawTables, read_table, table_path
 
 def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return build_detail(raw.items, raw.orders, raw.products, raw.translation)
+    return detail_plan.sales_detail(raw.items, raw.orders, raw.products, raw.translation)
 
 
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return category_share_report(category_summary(_detail(spark, tables_dir)))
+    return report_plan.category_share_report(report_plan.category_summary(_detail(spark, tables_dir)))
 
 
 def _database(purpose: str) -> str:
@@ -45,7 +45,7 @@ def detail_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the detail and the lines it drops side by side; return the dropped lines read back."""
     raw = RawTables(spark, tables_dir)
     work = new_work_dir(spark, "detail")
-    write_detail_and_quarantine(
+    detail_plan.write_detail_and_quarantine(
         raw.items, raw.orders, raw.products, raw.translation, f"{work}/sales_detail", f"{work}/detail_quarantine"
     )
     return spark.read.parquet(f"{work}/detail_quarantine")
@@ -69,7 +69,7 @@ def materialize_orc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category summary stored as a managed ORC table and read back by name."""
     database = _database("layers")
     catalog.create_database(spark, database, new_work_dir(spark, "database"))
-    summary = category_summary(_detail(spark, tables_dir))
+    summary = report_plan.category_summary(_detail(spark, tables_dir))
     return catalog.materialize(summary, f"{database}.dws_category_sales_summary", "orc")
 
 
