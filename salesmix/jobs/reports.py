@@ -328,8 +328,8 @@ def format_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- audits ----------------------------------------------------------------------
 
-def detail_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pairings the detail drops, with the reason for each."""
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pairings the detail drops, with the reason for each (not written; see storage.detail_quarantine)."""
     raw = RawTables(spark, tables_dir)
     return detail_plan.quarantine(raw.items, raw.orders, raw.products, raw.translation)
 
