@@ -10,10 +10,10 @@ dynamic partition overwrite, so other deliveries' content stays.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmix.operators.deliveries import dataset_file_names, missing_datasets, skip_ingested
+from salesmix.operators.deliveries import dataset_file_names
 from salesmix.schemas import DATASET_FILES
 from salesmix.session import ensure_checkpoint_dir
 from salesmix.sources.archives import archive_members, archive_records
@@ -26,37 +26,52 @@ def _table_of(file_name: F.Column, datasets: dict[str, str]) -> F.Column:
     return expr
 
 
-def land_deliveries(
+def landing_plan(
     archives: DataFrame,
+    members: DataFrame,
     landed: DataFrame,
-    base_dir: str,
     datasets: dict[str, str] = DATASET_FILES,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Land the new datasets of complete archives; report every required file.
+    """One row per archive and required file name, with what landing will do.
 
-    Returns one row per archive and required file name: table_name, status
-    ('landed', 'already_landed' or 'missing_source' when the archive lacks a
-    required file, in which case nothing of it lands) and the number of data
-    records landed.
+    status is 'missing_source' for every required file of an archive that lacks
+    one (nothing of it lands), 'already_landed' for a file already in ``landed``
+    (unless overwriting), else 'landed'; present tells whether the archive
+    holds the file.  Each archive has one row per required
+    name, so the per-archive window below sees a fixed, small group.
     """
     required = tuple(sorted(datasets))
-    spark = archives.sparkSession
-    ensure_checkpoint_dir(spark)
-    # The member listing (one row per archive member) feeds several branches below; list once.
-    members = archive_members(archives).persist(StorageLevel.MEMORY_AND_DISK)
-    present = dataset_file_names(members)
-    missing = missing_datasets(archives, present, required)
-    incomplete = missing.select("delivery_id").distinct()
-    complete = archives.join(incomplete, on="delivery_id", how="left_anti")
-    wanted = present.where(F.col("file_name").isin(*required)).join(complete.select("delivery_id"), "delivery_id", "left_semi")
-    to_load = skip_ingested(wanted, landed, overwrite)
+    expected = archives.select(
+        "delivery_id", F.explode(F.array(*[F.lit(n) for n in required])).alias("file_name")
+    )
+    present = dataset_file_names(members).withColumn("_present", F.lit(True))
+    done = landed.select("delivery_id", "file_name").distinct().withColumn("_landed", F.lit(True))
+    checked = (
+        expected.join(present, on=["delivery_id", "file_name"], how="left")
+        .join(done, on=["delivery_id", "file_name"], how="left")
+        .withColumn(
+            "_incomplete",
+            F.max(F.col("_present").isNull()).over(Window.partitionBy("delivery_id")),
+        )
+    )
+    status = (
+        F.when(F.col("_incomplete"), F.lit("missing_source"))
+        .when(F.col("_landed").isNotNull() & F.lit(not overwrite), F.lit("already_landed"))
+        .otherwise(F.lit("landed"))
+    )
+    return checked.select(
+        "delivery_id", "file_name", _table_of(F.col("file_name"), datasets).alias("table_name"),
+        status.alias("status"), F.col("_present").isNotNull().alias("present"),
+    )
+
 
-    records = archive_records(complete).join(to_load, on=["delivery_id", "file_name"], how="left_semi")
-    records = records.withColumn("table_name", _table_of(F.col("file_name"), datasets))
-    # Unpacked once, used by the write and the counts; spills to disk when large and is
-    # recomputed from the archives if an executor holding it is lost.
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+def write_records(records: DataFrame, base_dir: str) -> None:
+    """Write each (table, delivery) group of records as CSV text, header first.
+
+    Rewrites only the (table, delivery) folders being written (dynamic
+    partition overwrite), so other deliveries' landed files stay.
+    """
     (
         records.repartition("table_name", "delivery_id")
         .sortWithinPartitions("table_name", "delivery_id", "member_path", "record_no")
@@ -67,30 +82,48 @@ def land_deliveries(
         .text(base_dir)
     )
 
-    counts = (
-        records.where(F.col("record_no") >= 1)
-        .groupBy("delivery_id", "file_name")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    landed_rows = to_load.join(counts, on=["delivery_id", "file_name"], how="left").select(
-        "delivery_id", "file_name", F.lit("landed").alias("status"),
-        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
-    )
-    skipped = wanted.join(to_load, on=["delivery_id", "file_name"], how="left_anti").select(
-        "delivery_id", "file_name", F.lit("already_landed").alias("status"), F.lit(0).cast("bigint").alias("records")
-    )
-    blocked = archives.join(incomplete, on="delivery_id", how="left_semi").select(
-        "delivery_id", F.explode(F.array(*[F.lit(n) for n in required])).alias("file_name")
-    ).select("delivery_id", "file_name", F.lit("missing_source").alias("status"), F.lit(0).cast("bigint").alias("records"))
-    # The status table (one row per archive and required file) is stored reliably in the
-    # checkpoint folder, so the result no longer needs the cached listing or records.
-    status = (
-        landed_rows.unionByName(skipped)
-        .unionByName(blocked)
-        .withColumn("table_name", _table_of(F.col("file_name"), datasets))
-        .select("delivery_id", "file_name", "table_name", "status", "records")
-        .checkpoint(eager=True)
+
+def land_deliveries(
+    archives: DataFrame,
+    landed: DataFrame,
+    base_dir: str,
+    datasets: dict[str, str] = DATASET_FILES,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Land the new datasets of complete archives; report every required file.
+
+    Returns one row per archive and required file name: table_name, status
+    ('landed', 'already_landed' or 'missing_source' when the archive lacks a
+    required file, in which case nothing of it lands) and the number of data
+    records landed.  The plan (a few rows per archive) and the result are
+    stored reliably in the checkpoint folder; the unpacked records are kept
+    only for the write and the counts.
+    """
+    ensure_checkpoint_dir(archives.sparkSession)
+    members = archive_members(archives)
+    plan = landing_plan(archives, members, landed, datasets, overwrite).checkpoint(eager=True)
+    to_load = plan.where(F.col("status") == "landed").select("delivery_id", "file_name", "table_name")
+    wanted = archives.join(to_load.select("delivery_id").distinct(), on="delivery_id", how="left_semi")
+    records = (
+        archive_records(wanted)
+        .join(to_load, on=["delivery_id", "file_name"], how="inner")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    records.unpersist()
-    members.unpersist()
-    return status
+    try:
+        write_records(records, base_dir)
+        counts = (
+            records.where(F.col("record_no") >= 1)
+            .groupBy("delivery_id", "file_name")
+            .agg(F.count(F.lit(1)).alias("records"))
+        )
+        result = (
+            plan.join(counts, on=["delivery_id", "file_name"], how="left")
+            .select(
+                "delivery_id", "file_name", "table_name", "status",
+                F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+            )
+            .checkpoint(eager=True)
+        )
+    finally:
+        records.unpersist()
+    return result

@@ -59,21 +59,26 @@ def export_report_csv(report: DataFrame, path: str, with_label: bool = False) ->
 
     Fails without writing when the report has no data rows; otherwise
     replaces an earlier export at ``path`` (a folder holding the one file).
+    The report (one row per category) is cached for the emptiness check and
+    the write, so the pipeline behind it runs once.
     """
-    if report.isEmpty():
-        raise EmptyReportError("the report has no data rows; nothing was exported")
-    rows = export_rows(report, with_label)
-    first = rows.columns[0]
-    (
-        rows.withColumnRenamed(first, BOM + first)
-        .coalesce(1)
-        .sortWithinPartitions("sales_amount_rank")
-        .write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    rows = export_rows(report, with_label).persist()
+    try:
+        if rows.count() == 0:
+            raise EmptyReportError("the report has no data rows; nothing was exported")
+        first = rows.columns[0]
+        (
+            rows.withColumnRenamed(first, BOM + first)
+            .coalesce(1)
+            .sortWithinPartitions("sales_amount_rank")
+            .write.mode("overwrite")
+            .options(**_CSV_OPTIONS)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
+    finally:
+        rows.unpersist()
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmix.operators.deliveries import dataset_file_names, incomplete_archives, missing_datasets, skip_ingested
-from salesmix.plans.landing import _table_of
+from salesmix.plans.landing import landing_plan, write_records
 from salesmix.schemas import DATASET_FILES
 from salesmix.sources.archives import archive_members, archive_records
 
@@ -64,47 +63,47 @@ def start_landing_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Validate and land each micro-batch of archives."""
-    required = tuple(sorted(datasets))
     state = state_path.rstrip("/")
     initial = initially_landed.select("delivery_id", "file_name")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select("delivery_id", "content")
-        present = dataset_file_names(archive_members(batch))
-        missing = missing_datasets(batch, present, required)
-        (
-            incomplete_archives(missing).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{state}/incomplete")
-        )
-        complete = batch.join(missing.select("delivery_id").distinct(), "delivery_id", "left_anti")
-        wanted = present.where(F.col("file_name").isin(*required)).join(
-            complete.select("delivery_id"), "delivery_id", "left_semi"
-        )
         already = initial.unionByName(landed_so_far(spark, state, batch_id).select("delivery_id", "file_name"))
-        to_load = skip_ingested(wanted, already)
-        records = archive_records(complete).join(to_load, on=["delivery_id", "file_name"], how="left_semi")
-        records = records.withColumn("table_name", _table_of(F.col("file_name"), datasets))
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)  # unpacked once for the write and the counts
-        (
-            records.repartition("table_name", "delivery_id")
-            .sortWithinPartitions("table_name", "delivery_id", "member_path", "record_no")
-            .select("table_name", "delivery_id", "record")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name", "delivery_id").text(landing_path)
-        )
-        counts = records.where(F.col("record_no") >= 1).groupBy("delivery_id", "file_name").agg(
-            F.count(F.lit(1)).alias("records")
-        )
-        (
-            to_load.join(counts, on=["delivery_id", "file_name"], how="left")
-            .select("delivery_id", "file_name", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{state}/landed")
-        )
-        records.unpersist()
+        plan = landing_plan(batch, archive_members(batch), already, datasets).persist()
+        try:
+            (
+                plan.where(~F.col("present"))
+                .groupBy("delivery_id")
+                .agg(F.array_sort(F.collect_list("file_name")).alias("missing_files"))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(f"{state}/incomplete")
+            )
+            to_load = plan.where(F.col("status") == "landed").select("delivery_id", "file_name", "table_name")
+            wanted = batch.join(to_load.select("delivery_id").distinct(), on="delivery_id", how="left_semi")
+            records = (
+                archive_records(wanted)
+                .join(to_load, on=["delivery_id", "file_name"], how="inner")
+                .persist(StorageLevel.MEMORY_AND_DISK)  # unpacked once for the write and the counts
+            )
+            try:
+                write_records(records, landing_path)
+                counts = records.where(F.col("record_no") >= 1).groupBy("delivery_id", "file_name").agg(
+                    F.count(F.lit(1)).alias("records")
+                )
+                (
+                    to_load.join(counts, on=["delivery_id", "file_name"], how="left")
+                    .select("delivery_id", "file_name",
+                            F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
+                    .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch_id").parquet(f"{state}/landed")
+                )
+            finally:
+                records.unpersist()
+        finally:
+            plan.unpersist()
 
     writer = archives.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -99,3 +99,12 @@ def test_landing_lands_complete_archives_once(spark, scratch):
     text = "".join(p.read_text(encoding="utf-8") for p in sorted(written.glob("part-*")))
     assert text.startswith("id,name,value,note\n")
     assert not (Path(base) / "table_name=ods_geolocation").exists()
+
+
+def test_large_archives_are_unpacked_per_member(spark):
+    archives = _archives(spark)
+    whole = sorted(tuple(r) for r in archive_records(archives).collect())
+    split = sorted(tuple(r) for r in archive_records(archives, split_bytes=0).collect())
+    mixed = sorted(tuple(r) for r in archive_records(archives, split_bytes=2000).collect())
+    assert split == whole and mixed == whole
+    assert len(whole) > 20
