@@ -10,7 +10,7 @@ per-partition row counts (one small row per partition) give each partition's
 offset.
 
 Grand totals of a gathered summary are a window over it; for a distributed
-summary they are a one-row aggregate broadcast to every row (exactly one row).
+summary they are one aggregate row, attached to every row as constants.
 """
 
 from __future__ import annotations
@@ -72,9 +72,10 @@ def attach_totals(
     With ``gather`` (a summary small enough for one task, such as one row per
     category) the totals are a window over the whole summary, so the summary is
     computed once and shares the single exchange the rank window needs anyway.
-    Without it, the summary is checkpointed and the one-row totals are
-    broadcast to every row.  ``partition_by`` computes totals per group with a
-    window partitioned on the group columns (a NULL value forms its own group).
+    Without it, the summary is checkpointed, its totals are computed as one
+    aggregate row and put on every row as constants.  ``partition_by``
+    computes totals per group with a window partitioned on the group columns
+    (a NULL value forms its own group).
     """
     units = F.sum("sales_quantity")
     amount = F.sum(F.col("sales_amount").try_cast("decimal(38,2)"))
@@ -88,8 +89,11 @@ def attach_totals(
     stored = summary.checkpoint(eager=True)
     totals = stored.agg(
         units.cast("bigint").alias("total_quantity"), amount.cast("double").alias("total_sales_amount")
-    )
-    return stored.crossJoin(F.broadcast(totals))
+    ).first()
+    return stored.withColumns({
+        "total_quantity": F.lit(totals["total_quantity"]).cast("bigint"),
+        "total_sales_amount": F.lit(totals["total_sales_amount"]).cast("double"),
+    })
 
 
 def add_shares(summary_with_totals: DataFrame) -> DataFrame:
