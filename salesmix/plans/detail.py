@@ -27,15 +27,18 @@ from salesmix.schemas import DETAIL_COLUMNS
 def pair_lines(
     items: DataFrame,
     orders: DataFrame | None,
-    products: DataFrame,
-    translation: DataFrame,
+    products: DataFrame | None,
+    translation: DataFrame | None,
     keep_blanks: bool = False,
+    categories: DataFrame | None = None,
 ) -> DataFrame:
     """Every order line with each of its matches, before any line is dropped.
 
     Keeps the raw ``price_text`` and a ``product_found`` flag so callers can
     filter, project or explain drops.  With ``orders=None`` lines are not paired
-    with orders at all and the order columns are NULL.
+    with orders at all and the order columns are NULL.  ``categories`` is an
+    already built product dimension (product_id, category_name_pt,
+    category_name_en) used instead of products and translation.
     """
     lines = items.select(
         "order_id",
@@ -45,9 +48,9 @@ def pair_lines(
         F.col("price").alias("price_text"),
         F.col("freight_value").alias("freight_text"),
     )
-    dim = product_categories(products, translation, keep_blank_english=keep_blanks).withColumn(
-        "product_found", F.lit(True)
-    )
+    if categories is None:
+        categories = product_categories(products, translation, keep_blank_english=keep_blanks)
+    dim = categories.withColumn("product_found", F.lit(True))
     paired = lines.join(dim, on="product_id", how="left")
     if orders is not None:
         paired = paired.join(
@@ -99,12 +102,13 @@ def with_line_measures(typed: DataFrame) -> DataFrame:
 def sales_detail(
     items: DataFrame,
     orders: DataFrame | None,
-    products: DataFrame,
-    translation: DataFrame,
+    products: DataFrame | None,
+    translation: DataFrame | None,
     keep_blanks: bool = False,
+    categories: DataFrame | None = None,
 ) -> DataFrame:
     """The 14-column cleaned sales detail, one row per surviving pairing."""
-    paired = pair_lines(items, orders, products, translation, keep_blanks=keep_blanks)
+    paired = pair_lines(items, orders, products, translation, keep_blanks=keep_blanks, categories=categories)
     return with_line_measures(typed_columns(paired.where(survives(keep_blanks))))
 
 

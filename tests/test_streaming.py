@@ -48,7 +48,10 @@ def test_detail_stream_restarts_without_loss_or_repeats(spark, data_root, scratc
     sales_stream.start_detail_stream(items, raw.orders, raw.products, raw.translation, out, ck).awaitTermination()
     _arrive(files[2:], inbox)
     items = sales_stream.read_item_stream(spark, str(inbox), 1)
-    sales_stream.start_detail_stream(items, raw.orders, raw.products, raw.translation, out, ck).awaitTermination()
+    # the restarted stream joins against static sides prepared once for all its micro-batches
+    sales_stream.start_detail_stream(
+        items, raw.orders, raw.products, raw.translation, out, ck, static_partitions=4
+    ).awaitTermination()
     sales_stream.start_detail_stream(items, raw.orders, raw.products, raw.translation, out, ck).awaitTermination()
     assert normalized(spark.read.parquet(out).collect()) == normalized(reports.sales_detail(spark, tables).collect())
 
@@ -60,16 +63,16 @@ def test_summary_stream_survives_restart_and_replay(spark, data_root, scratch):
     inbox, summary, ck = scratch / "inbox", str(scratch / "summary"), scratch / "ck"
     _arrive(files[:3], inbox)
 
-    def run():
+    def run(static_partitions=None):
         items = sales_stream.read_item_stream(spark, str(inbox), 1)
         sales_stream.start_summary_stream(
-            items, raw.orders, raw.products, raw.translation, summary, str(ck)
+            items, raw.orders, raw.products, raw.translation, summary, str(ck), static_partitions=static_partitions
         ).awaitTermination()
 
     run()
     _drop_last_commit(ck)
     _arrive(files[3:], inbox)
-    run()
+    run(static_partitions=3)
     assert normalized(spark.read.parquet(summary).collect()) == normalized(reports.category_summary(spark, tables).collect())
 
 
