@@ -361,3 +361,22 @@ def category_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_insights.category_review_scores(
         _detail(spark, tables_dir), read_raw(spark, tables_dir, "ods_order_reviews")
     )
+
+
+def customer_state_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share report per customer state."""
+    raw = RawTables(spark, tables_dir)
+    detail = detail_plan.sales_detail_with_orders(
+        raw.items, raw.orders, raw.products, raw.translation, ("customer_id",)
+    )
+    return order_insights.customer_state_share_report(detail, read_raw(spark, tables_dir, "ods_customers"))
+
+
+def delivery_delay_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered and late lines per category and purchase month."""
+    raw = RawTables(spark, tables_dir)
+    detail = detail_plan.sales_detail_with_orders(
+        raw.items, raw.orders, raw.products, raw.translation,
+        ("order_delivered_customer_date", "order_estimated_delivery_date"),
+    )
+    return order_insights.delivery_delay_by_category(detail)

@@ -31,6 +31,7 @@ def pair_lines(
     translation: DataFrame | None,
     keep_blanks: bool = False,
     categories: DataFrame | None = None,
+    order_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every order line with each of its matches, before any line is dropped.
 
@@ -39,6 +40,7 @@ def pair_lines(
     with orders at all and the order columns are NULL.  ``categories`` is an
     already built product dimension (product_id, category_name_pt,
     category_name_en) used instead of products and translation.
+    ``order_columns`` are further order columns carried along as text.
     """
     lines = items.select(
         "order_id",
@@ -54,14 +56,15 @@ def pair_lines(
     paired = lines.join(dim, on="product_id", how="left")
     if orders is not None:
         paired = paired.join(
-            orders.select("order_id", "order_status", F.col("order_purchase_timestamp").alias("purchase_text")),
+            orders.select(
+                "order_id", "order_status", F.col("order_purchase_timestamp").alias("purchase_text"), *order_columns
+            ),
             on="order_id",
             how="left",
         )
     else:
         paired = paired.withColumns({
-            "order_status": F.lit(None).cast("string"),
-            "purchase_text": F.lit(None).cast("string"),
+            c: F.lit(None).cast("string") for c in ("order_status", "purchase_text", *order_columns)
         })
     return paired.withColumn("product_found", F.coalesce(F.col("product_found"), F.lit(False)))
 
@@ -73,8 +76,8 @@ def survives(keep_blanks: bool = False) -> F.Column:
     )
 
 
-def typed_columns(paired: DataFrame) -> DataFrame:
-    """The ten typed detail columns of each pairing (no line measures)."""
+def typed_columns(paired: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The ten typed detail columns of each pairing (no line measures), then ``extra`` as they are."""
     return paired.select(
         "order_id",
         parse_int("order_item_text").alias("order_item_id"),
@@ -86,17 +89,18 @@ def typed_columns(paired: DataFrame) -> DataFrame:
         parse_timestamp_ntz("purchase_text").alias("order_purchase_ts"),
         parse_double("price_text").alias("price"),
         parse_double("freight_text").alias("freight_value"),
+        *extra,
     )
 
 
-def with_line_measures(typed: DataFrame) -> DataFrame:
-    """Add quantity, revenue, revenue with freight and order date."""
+def with_line_measures(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Add quantity, revenue, revenue with freight and order date; keep ``extra`` columns last."""
     return typed.withColumns({
         "quantity": F.lit(1),
         "sales_amount": F.col("price"),
         "sales_amount_with_freight": amount_with_freight(F.col("price"), F.col("freight_value")),
         "order_date": order_date(F.col("order_purchase_ts")),
-    }).select(*DETAIL_COLUMNS)
+    }).select(*DETAIL_COLUMNS, *extra)
 
 
 def sales_detail(
@@ -112,6 +116,18 @@ def sales_detail(
     return with_line_measures(typed_columns(paired.where(survives(keep_blanks))))
 
 
+def sales_detail_with_orders(
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    translation: DataFrame,
+    order_columns: tuple[str, ...],
+) -> DataFrame:
+    """The sales detail with further order columns (as text) after its 14 columns."""
+    paired = pair_lines(items, orders, products, translation, order_columns=order_columns)
+    return with_line_measures(typed_columns(paired.where(survives()), order_columns), order_columns)
+
+
 def project_detail(items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """The ten typed detail columns of every pairing, before the survival filter."""
     return typed_columns(pair_lines(items, orders, products, translation))

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmix.functions.measures import round_money, rounded_percent, rounded_ratio, to_cents
-from salesmix.functions.parsing import exact_money, parse_double, parse_int
+from salesmix.functions.parsing import exact_money, parse_double, parse_int, parse_timestamp_ntz
+from salesmix.operators.aggregates import summarize
+from salesmix.operators.ranking import share_report
+from salesmix.schemas import REPORT_MEASURES
 
 
 def payment_type_mix(payments: DataFrame) -> DataFrame:
@@ -69,3 +72,50 @@ def category_review_scores(detail: DataFrame, reviews: DataFrame) -> DataFrame:
         rounded_ratio("score_sum", "reviews").alias("avg_score"),
         rounded_percent("low", "reviews").alias("low_score_share"),
     )
+
+
+def customer_state_share_report(detail_with_customer: DataFrame, customers: DataFrame) -> DataFrame:
+    """The share report keyed by the customer's state (as stored) instead of the category.
+
+    Each detail line takes the state of its order's customer; a line with no
+    order or no matching customer falls in the NULL state.  States are a short
+    list, so ranking runs over one small summary.
+    """
+    states = customers.select("customer_id", "customer_state")
+    lines = detail_with_customer.join(states, on="customer_id", how="left")
+    summary = summarize(lines, "customer_state")
+    return share_report(summary, "customer_state", tier="code").select(
+        "customer_state", *REPORT_MEASURES, "category_type_code"
+    )
+
+
+def delivery_delay_by_category(detail_with_delivery: DataFrame) -> DataFrame:
+    """Delivered and late lines per category and purchase month.
+
+    A line is delivered when its order's delivery-to-customer time parses; it
+    is late when that calendar date is after the estimated delivery date.
+    late_share is the percent of delivered lines that were late, rounded half
+    away from zero (NULL when none was delivered).  Lines without a purchase
+    date form their own (NULL) month.
+    """
+    delivered = F.to_date(parse_timestamp_ntz("order_delivered_customer_date"))
+    estimated = F.to_date(parse_timestamp_ntz("order_estimated_delivery_date"))
+    lines = detail_with_delivery.select(
+        "category_name_en",
+        F.date_format(F.col("order_date"), "yyyy-MM").alias("order_month"),
+        delivered.isNotNull().alias("is_delivered"),
+        (delivered > estimated).alias("is_late"),
+    )
+    per_group = lines.groupBy("category_name_en", "order_month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(F.col("is_delivered"), 1).otherwise(0)).alias("delivered_lines"),
+        F.sum(F.when(F.col("is_delivered") & F.col("is_late"), 1).otherwise(0)).alias("late_lines"),
+    )
+    return per_group.select(
+        "category_name_en",
+        "order_month",
+        F.col("lines").cast("bigint"),
+        F.col("delivered_lines").cast("bigint"),
+        F.col("late_lines").cast("bigint"),
+        rounded_percent("late_lines", "delivered_lines").alias("late_share"),
+    )
