@@ -81,3 +81,18 @@ def test_seller_ranks_are_a_permutation(spark, data_root):
                        F.max("sales_amount_rank").alias("hi"),
                        F.count_distinct("sales_amount_rank").alias("d")).collect()[0]
     assert (stats.lo, stats.hi, stats.d) == (1, stats.n, stats.n)
+
+
+def test_approximate_profile_agrees_with_exact(spark, data_root):
+    from salesmix.operators.audits import profile_tables
+    from salesmix.schemas import RAW_TABLES
+    from salesmix.sources.raw import read_raw
+
+    tables = {t: read_raw(spark, str(data_root / "sf0.01"), t) for t in RAW_TABLES}
+    exact = {(r.table_name, r.column_name): r for r in profile_tables(tables).collect()}
+    approx = {(r.table_name, r.column_name): r for r in profile_tables(tables, exact=False).collect()}
+    assert set(exact) == set(approx)
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.row_count, a.null_count, a.blank_count) == (e.row_count, e.null_count, e.blank_count), key
+        assert abs(a.distinct_count - e.distinct_count) <= 0.05 * e.distinct_count + 1, key
