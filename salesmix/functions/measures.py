@@ -4,6 +4,9 @@ Money sums are rounded to cents half away from zero.  Percentages are computed
 exactly in integer arithmetic on whole units or cents, so a share that lies
 exactly on a half hundredth (1 unit of 800 is 0.125 %) always rounds away from
 zero, which fixed-scale decimal division cannot promise for large totals.
+
+Ratios are built as one SQL expression over column names, which is much
+cheaper to build than the same expression assembled call by call.
 """
 
 from __future__ import annotations
@@ -11,46 +14,54 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE_INT = "decimal(38,0)"
-
+from salesmix.functions.parsing import quote_identifier
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+_WIDE_INT = "DECIMAL(38,0)"
 
 
 def round_money(c: Column | str, places: int = 2) -> Column:
     """Round an exact decimal half away from zero (Spark decimal ROUND is HALF_UP)."""
-    return F.round(_col(c), places)
+    return F.round(F.col(c) if isinstance(c, str) else c, places)
+
 
+def cents_sql(name: str) -> str:
+    """SQL for the whole cents of a money column already rounded to two places."""
+    return f"try_cast(try_cast({quote_identifier(name)} AS DECIMAL(38,2)) * 100 AS {_WIDE_INT})"
 
-def to_cents(rounded: Column | str) -> Column:
-    """Whole cents of a value already rounded to two places."""
-    return (_col(rounded) * 100).try_cast(_WIDE_INT)
 
+def to_cents(name: str) -> Column:
+    """Whole cents of a money column already rounded to two places."""
+    return F.expr(cents_sql(name))
 
-def rounded_ratio(num: Column | str, den: Column | str, scale: int = 1) -> Column:
-    """scale * num / den, exactly, rounded half away from zero to 2 places.
+
+def ratio_sql(num_sql: str, den_sql: str, scale: int = 1) -> str:
+    """SQL for scale * num / den, exactly, rounded half away from zero to 2 places.
 
     ``num`` and ``den`` are whole numbers.  With a = |num| and t = |den|, the
     rounded hundredths are (200*scale*a + t) div (2*t), an exact integer
     division on wide decimals, then signed.  NULL when ``den`` is 0 or either
     side is NULL.
     """
-    p = _col(num).try_cast(_WIDE_INT)
-    t = _col(den).try_cast(_WIDE_INT)
-    a = F.abs(p)
-    b = F.abs(t)
-    hundredths = F.call_function("div", a * F.lit(200 * scale) + b, b * F.lit(2))
-    negative = (p < 0) != (t < 0)
-    value = hundredths.try_cast("double") / F.lit(100.0)
-    signed = F.when(negative & (hundredths != 0), -value).otherwise(value)
-    return F.when(t != 0, signed)
-
-
-def rounded_percent(part: Column | str, total: Column | str) -> Column:
-    """100 * part / total, exactly, rounded half away from zero to 2 places.
-
-    ``part`` and ``total`` are whole numbers (units or cents); NULL when the
-    total is 0.
-    """
+    p = f"try_cast({num_sql} AS {_WIDE_INT})"
+    t = f"try_cast({den_sql} AS {_WIDE_INT})"
+    h = f"((abs({p}) * {200 * scale} + abs({t})) div (abs({t}) * 2))"
+    value = f"(CAST({h} AS DOUBLE) / 100D)"
+    return (
+        f"CASE WHEN {t} <> 0 THEN "
+        f"CASE WHEN (({p} < 0) <> ({t} < 0)) AND {h} <> 0 THEN -{value} ELSE {value} END END"
+    )
+
+
+def rounded_ratio(num: str, den: str, scale: int = 1) -> Column:
+    """scale * num / den over two whole-number columns, exact, rounded half away from zero to 2 places."""
+    return F.expr(ratio_sql(quote_identifier(num), quote_identifier(den), scale))
+
+
+def rounded_percent(part: str, total: str) -> Column:
+    """100 * part / total over two whole-number columns (units or cents); NULL when the total is 0."""
     return rounded_ratio(part, total, 100)
+
+
+def rounded_money_percent(part: str, total: str) -> Column:
+    """100 * part / total over two money columns rounded to cents, computed on whole cents."""
+    return F.expr(ratio_sql(cents_sql(part), cents_sql(total), 100))

@@ -2,9 +2,14 @@
 
 The raw exports carry every column as text, so numbers and times arrive with
 blanks, junk and stray white space.  These helpers turn such text into typed
-values with built-in column expressions only: each is a pattern check followed
-by a ``try_cast``, so a bad cell becomes NULL and never fails a task, whatever
-the session's ANSI setting, and everything stays inside whole-stage codegen.
+values with built-in expressions only: each is a pattern check followed by a
+``try_cast``, so a bad cell becomes NULL and never fails a task, whatever the
+session's ANSI setting, and everything stays inside whole-stage codegen.
+
+Each helper takes a column name and returns one SQL expression, which is much
+cheaper to build than the same expression assembled call by call.  Patterns
+hold no backslashes (white space is a class of the characters themselves, the
+point is ``[.]``), so they read the same under any string-literal setting.
 """
 
 from __future__ import annotations
@@ -12,65 +17,72 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = "[ \t\n\x0b\x0c\r]"
+
 # Decimal text: optional sign, digits with an optional '.' point (or a bare
 # fraction), optional exponent.  Comma decimals, NaN, infinities, hex and the
 # Java 'd'/'f' suffixes that a plain cast would accept are all rejected.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Integer text: optional sign and digits only ('01' is 1, '1.0' is not).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = "^[+-]?[0-9]+$"
 
 # Purchase time: 'YYYY-MM-DD HH:MM:SS', the same with 'T', or the date alone.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 # Exact money arithmetic: wide enough for any plausible sum of line amounts,
 # with more fractional digits than any price text carries in practice.
 MONEY_DECIMAL = "decimal(38,12)"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote_identifier(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _stripped_sql(name: str) -> str:
+    trim = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+    return f"regexp_replace(CAST({quote_identifier(name)} AS STRING), '{trim}', '')"
 
 
-def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+def strip_space(name: str) -> Column:
+    """The text with leading and trailing white space of any kind removed."""
+    return F.expr(_stripped_sql(name))
 
 
-def is_number_text(c: Column | str) -> Column:
+def is_number_text(name: str) -> Column:
     """True where the text is a decimal number; NULL text gives NULL."""
-    return strip_space(c).rlike(DECIMAL_TEXT)
+    return F.expr(f"{_stripped_sql(name)} RLIKE '{DECIMAL_TEXT}'")
 
 
-def parse_double(c: Column | str) -> Column:
+def parse_double(name: str) -> Column:
     """Decimal text to double; anything else (or an overflow to infinity) is NULL."""
-    text = strip_space(c)
-    value = text.try_cast("double")
-    return F.when(
-        text.rlike(DECIMAL_TEXT) & (F.abs(value) != F.lit(float("inf"))), value
+    t = _stripped_sql(name)
+    value = f"try_cast({t} AS DOUBLE)"
+    return F.expr(
+        f"CASE WHEN {t} RLIKE '{DECIMAL_TEXT}' AND abs({value}) <> CAST('Infinity' AS DOUBLE) THEN {value} END"
     )
 
 
-def parse_int(c: Column | str) -> Column:
+def parse_int(name: str) -> Column:
     """Integer text to int; other text or an out-of-range value is NULL."""
-    text = strip_space(c)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+    t = _stripped_sql(name)
+    return F.expr(f"CASE WHEN {t} RLIKE '{INTEGER_TEXT}' THEN try_cast({t} AS INT) END")
 
 
-def parse_timestamp_ntz(c: Column | str) -> Column:
+def parse_timestamp_ntz(name: str) -> Column:
     """Zoneless wall-clock time of a purchase-time text, else NULL.
 
     The result is ``timestamp_ntz``, so neither parsing nor the derived date
     depends on the session time zone.  Impossible dates (Feb 30) give NULL.
     """
-    text = strip_space(c)
-    normalized = F.when(
-        text.rlike(TIMESTAMP_TEXT),
-        F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(
-            F.regexp_replace(text, "T", " ")
-        ),
+    t = _stripped_sql(name)
+    return F.expr(
+        f"try_cast(CASE WHEN {t} RLIKE '{TIMESTAMP_TEXT}' THEN "
+        f"CASE WHEN length({t}) = 10 THEN concat({t}, ' 00:00:00') ELSE replace({t}, 'T', ' ') END "
+        f"END AS TIMESTAMP_NTZ)"
     )
-    return normalized.try_cast("timestamp_ntz")
 
 
 def exact_money(c: Column | str) -> Column:
@@ -81,4 +93,5 @@ def exact_money(c: Column | str) -> Column:
     gives results that do not depend on row order or partitioning, unlike
     double sums.
     """
-    return _col(c).try_cast(MONEY_DECIMAL)
+    col = F.col(c) if isinstance(c, str) else c
+    return col.try_cast(MONEY_DECIMAL)

@@ -20,10 +20,10 @@ def has_category(category: Column, keep_blank: bool = False) -> Column:
     return category.isNotNull() & (category != "")
 
 
-def has_price(price_text: Column, keep_unparsable: bool = False) -> Column:
-    """A line's price is a number; with ``keep_unparsable`` any non-NULL text passes."""
+def has_price(price_text: str, keep_unparsable: bool = False) -> Column:
+    """A line's price text (a column name) is a number; with ``keep_unparsable`` any non-NULL text passes."""
     if keep_unparsable:
-        return price_text.isNotNull()
+        return F.col(price_text).isNotNull()
     return parse_double(price_text).isNotNull()
 
 
@@ -34,7 +34,7 @@ def filter_has_category(lines: DataFrame, column: str = "product_category_name")
 
 def filter_has_price(items: DataFrame, column: str = "price") -> DataFrame:
     """Keep lines whose price text is a number, typed; zero and negative stay."""
-    return items.where(has_price(F.col(column))).withColumn(column, parse_double(F.col(column)))
+    return items.where(has_price(column)).withColumn(column, parse_double(column))
 
 
 def cast_measures(items: DataFrame) -> DataFrame:

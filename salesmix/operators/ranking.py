@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmix.functions.measures import rounded_percent, to_cents
+from salesmix.functions.measures import rounded_money_percent, rounded_percent
 from salesmix.functions.tiers import tier_code, tier_label
 from salesmix.session import ensure_checkpoint_dir
 
@@ -99,11 +99,8 @@ def attach_totals(
 def add_shares(summary_with_totals: DataFrame) -> DataFrame:
     """quantity_ratio and sales_amount_ratio from attached totals, exact then rounded."""
     return summary_with_totals.withColumns({
-        "quantity_ratio": rounded_percent(F.col("sales_quantity"), F.col("total_quantity")),
-        "sales_amount_ratio": rounded_percent(
-            to_cents(F.col("sales_amount").try_cast("decimal(38,2)")),
-            to_cents(F.col("total_sales_amount").try_cast("decimal(38,2)")),
-        ),
+        "quantity_ratio": rounded_percent("sales_quantity", "total_quantity"),
+        "sales_amount_ratio": rounded_money_percent("sales_amount", "total_sales_amount"),
     })
 
 

@@ -48,10 +48,11 @@ def top_n_units(report: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 def top_n_share(report: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Revenue share of each top-N category within the top N only."""
     top = report.where(F.col("sales_amount_rank") <= check_top_n(n))
-    cents = to_cents(F.col("sales_amount").try_cast("decimal(38,2)"))
-    total = F.sum(cents).over(Window.partitionBy())
+    with_total = top.withColumn("_cents", to_cents("sales_amount")).withColumn(
+        "_total_cents", F.sum("_cents").over(Window.partitionBy())
+    )
     return (
-        top.withColumn("top_share", rounded_percent(cents, total))
+        with_total.withColumn("top_share", rounded_percent("_cents", "_total_cents"))
         .select("sales_amount_rank", "category_name_en", "sales_amount", "top_share")
         .orderBy("sales_amount_rank")
     )

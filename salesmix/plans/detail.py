@@ -72,7 +72,7 @@ def pair_lines(
 def survives(keep_blanks: bool = False) -> F.Column:
     """The detail's survival rule over a pairing of ``pair_lines``."""
     return has_category(F.col("category_name_pt"), keep_blank=keep_blanks) & has_price(
-        F.col("price_text"), keep_unparsable=keep_blanks
+        "price_text", keep_unparsable=keep_blanks
     )
 
 
@@ -151,7 +151,7 @@ def quarantine_of(paired: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("product_found"), F.lit("unknown_product"))
         .when(~has_category(F.col("category_name_pt")), F.lit("no_category"))
-        .when(~has_price(F.col("price_text")), F.lit("bad_price"))
+        .when(~has_price("price_text"), F.lit("bad_price"))
     )
     return (
         paired.withColumn("reason", reason)

@@ -33,14 +33,15 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         round_money(F.sum("value")).alias("value"),
     )
-    cents = to_cents(F.col("value"))
-    total = F.sum(cents).over(Window.partitionBy())
-    return per_type.select(
+    with_total = per_type.withColumn("_cents", to_cents("value")).withColumn(
+        "_total_cents", F.sum("_cents").over(Window.partitionBy())
+    )
+    return with_total.select(
         "payment_type",
         F.col("payment_count").cast("bigint"),
         F.col("order_count").cast("bigint"),
         F.col("value").cast("double").alias("payment_value"),
-        rounded_percent(cents, total).alias("value_ratio"),
+        rounded_percent("_cents", "_total_cents").alias("value_ratio"),
     )
 
 

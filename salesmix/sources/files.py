@@ -70,9 +70,9 @@ def _typed(field: T.StructField):
     if isinstance(field.dataType, T.StringType):
         return c
     if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
-        return parse_int(c).cast(field.dataType).alias(field.name)
+        return parse_int(field.name).cast(field.dataType).alias(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        return parse_double(c).cast(field.dataType).alias(field.name)
+        return parse_double(field.name).cast(field.dataType).alias(field.name)
     return c.try_cast(field.dataType).alias(field.name)
 
 

@@ -94,7 +94,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def coerce_report_numbers(report: DataFrame, columns: tuple[str, ...] = REPORT_MEASURES) -> DataFrame:
     """Convert whichever measure columns exist from text to double; bad text gives NULL."""
-    present = {c: parse_double(F.col(c).cast("string")) for c in columns if c in report.columns}
+    present = {c: parse_double(c) for c in columns if c in report.columns}
     return report.withColumns(present) if present else report
 
 
