@@ -159,11 +159,10 @@ def category_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounded revenue without and with freight per category."""
     detail = _detail(spark, tables_dir)
-    out = detail.groupBy("category_name_en").agg(
-        aggregates.revenue_sum().alias("sales_amount"),
-        aggregates.revenue_with_freight_sum().alias("sales_amount_with_freight"),
+    return detail.groupBy("category_name_en").agg(
+        aggregates.revenue_sum().cast("double").alias("sales_amount"),
+        aggregates.revenue_with_freight_sum().cast("double").alias("sales_amount_with_freight"),
     )
-    return aggregates.to_double_amounts(out)
 
 
 def category_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,36 +48,18 @@ def summarize(
     key: str | list[str] | tuple[str, ...] = "category_name_en",
     with_freight: bool = True,
     distinct_products: bool = True,
-    exact_amounts: bool = False,
 ) -> DataFrame:
-    """Units, rounded revenue sums and distinct order and product counts per key.
-
-    ``exact_amounts`` keeps the rounded sums as ``decimal`` (for share
-    arithmetic downstream); otherwise they are doubles, as stored.
-    """
+    """Units, rounded revenue sums (as doubles) and distinct order and product counts per key."""
     aggs = [
         unit_count(),
-        revenue_sum().alias("sales_amount"),
+        revenue_sum().cast("double").alias("sales_amount"),
     ]
     if with_freight:
-        aggs.append(revenue_with_freight_sum().alias("sales_amount_with_freight"))
+        aggs.append(revenue_with_freight_sum().cast("double").alias("sales_amount_with_freight"))
     aggs.append(F.count_distinct("order_id").alias("order_count"))
     if distinct_products:
         aggs.append(F.count_distinct("product_id").alias("product_count"))
-    out = detail.groupBy(*_keys(key)).agg(*aggs)
-    if not exact_amounts:
-        out = to_double_amounts(out)
-    return out
-
-
-def to_double_amounts(df: DataFrame) -> DataFrame:
-    """Cast rounded decimal money columns to double, as the report stores them."""
-    cols = {
-        c: F.col(c).cast("double")
-        for c in ("sales_amount", "sales_amount_with_freight")
-        if c in df.columns
-    }
-    return df.withColumns(cols) if cols else df
+    return detail.groupBy(*_keys(key)).agg(*aggs)
 
 
 def grand_totals(summary: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from salesmix.functions.parsing import parse_double, parse_int, parse_timestamp_ntz
 from salesmix.operators.cleaning import amount_with_freight, has_category, has_price, order_date
 from salesmix.operators.joins import product_categories
-from salesmix.schemas import DETAIL_COLUMNS
 
 
 def pair_lines(
@@ -76,9 +75,17 @@ def survives(keep_blanks: bool = False) -> F.Column:
     )
 
 
-def typed_columns(paired: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The ten typed detail columns of each pairing (no line measures), then ``extra`` as they are."""
-    return paired.select(
+def _typed(extra: tuple[str, ...] = (), measures: bool = True) -> list:
+    """Detail columns of a pairing: the ten typed ones, then (with ``measures``)
+    quantity, revenue, revenue with freight and order date, then ``extra``.
+
+    Built as one projection; the price, freight and time expressions each
+    appear once per use and Catalyst evaluates repeated ones once.
+    """
+    price = parse_double("price_text")
+    freight = parse_double("freight_text")
+    purchase = parse_timestamp_ntz("purchase_text")
+    cols = [
         "order_id",
         parse_int("order_item_text").alias("order_item_id"),
         "product_id",
@@ -86,21 +93,28 @@ def typed_columns(paired: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         "category_name_pt",
         "category_name_en",
         "order_status",
-        parse_timestamp_ntz("purchase_text").alias("order_purchase_ts"),
-        parse_double("price_text").alias("price"),
-        parse_double("freight_text").alias("freight_value"),
-        *extra,
-    )
+        purchase.alias("order_purchase_ts"),
+        price.alias("price"),
+        freight.alias("freight_value"),
+    ]
+    if measures:
+        cols += [
+            F.lit(1).alias("quantity"),
+            price.alias("sales_amount"),
+            amount_with_freight(price, freight).alias("sales_amount_with_freight"),
+            order_date(purchase).alias("order_date"),
+        ]
+    return cols + list(extra)
+
+
+def typed_columns(paired: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The ten typed detail columns of each pairing (no line measures), then ``extra`` as they are."""
+    return paired.select(*_typed(extra, measures=False))
 
 
-def with_line_measures(typed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Add quantity, revenue, revenue with freight and order date; keep ``extra`` columns last."""
-    return typed.withColumns({
-        "quantity": F.lit(1),
-        "sales_amount": F.col("price"),
-        "sales_amount_with_freight": amount_with_freight(F.col("price"), F.col("freight_value")),
-        "order_date": order_date(F.col("order_purchase_ts")),
-    }).select(*DETAIL_COLUMNS, *extra)
+def with_line_measures(paired: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The 14 detail columns of each pairing, then ``extra`` as they are."""
+    return paired.select(*_typed(extra))
 
 
 def sales_detail(
@@ -113,7 +127,7 @@ def sales_detail(
 ) -> DataFrame:
     """The 14-column cleaned sales detail, one row per surviving pairing."""
     paired = pair_lines(items, orders, products, translation, keep_blanks=keep_blanks, categories=categories)
-    return with_line_measures(typed_columns(paired.where(survives(keep_blanks))))
+    return with_line_measures(paired.where(survives(keep_blanks)))
 
 
 def sales_detail_with_orders(
@@ -125,7 +139,7 @@ def sales_detail_with_orders(
 ) -> DataFrame:
     """The sales detail with further order columns (as text) after its 14 columns."""
     paired = pair_lines(items, orders, products, translation, order_columns=order_columns)
-    return with_line_measures(typed_columns(paired.where(survives()), order_columns), order_columns)
+    return with_line_measures(paired.where(survives()), order_columns)
 
 
 def project_detail(items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -182,7 +196,7 @@ def write_detail_and_quarantine(
     """
     paired = pair_lines(items, orders, products, translation).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with_line_measures(typed_columns(paired.where(survives()))).write.mode("overwrite").parquet(detail_path)
+        with_line_measures(paired.where(survives())).write.mode("overwrite").parquet(detail_path)
         quarantine_of(paired).write.mode("overwrite").parquet(quarantine_path)
     finally:
         paired.unpersist()

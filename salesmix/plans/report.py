@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from salesmix.operators.aggregates import summarize
 from salesmix.operators.ranking import share_report
 from salesmix.plans.detail import sales_detail
-from salesmix.schemas import REPORT_MEASURES, SUMMARY_MEASURES
+from salesmix.schemas import REPORT_MEASURES
 
 REPORT_COLUMNS = ("category_name_en",) + REPORT_MEASURES + ("category_type",)
 
 
 def category_summary(detail: DataFrame, key: str = "category_name_en") -> DataFrame:
     """Six-column summary per category: units, rounded revenues, distinct orders and products."""
-    return summarize(detail, key).select(key, *SUMMARY_MEASURES)
+    return summarize(detail, key)
 
 
 def category_share_report(
