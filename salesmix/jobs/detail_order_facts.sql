@@ -1,6 +1,6 @@
--- Surviving detail lines with their order's customer and delivery times (as text).
+-- Surviving detail lines with their seller, their order's customer and delivery times (as text).
 WITH items AS (
-    SELECT order_id, product_id,
+    SELECT order_id, product_id, seller_id,
            regexp_replace(price, '^\s+|\s+$', '', 'g') AS p,
            regexp_replace(freight_value, '^\s+|\s+$', '', 'g') AS f
     FROM ods_order_items
@@ -17,7 +17,7 @@ products AS (
     LEFT JOIN ods_product_category_translation t ON p.product_category_name = t.product_category_name
 ),
 typed AS (
-    SELECT i.order_id, i.product_id, pr.category_name_pt, pr.category_name_en, o.customer_id,
+    SELECT i.order_id, i.product_id, i.seller_id, pr.category_name_pt, pr.category_name_en, o.customer_id,
            o.order_delivered_customer_date, o.order_estimated_delivery_date,
            CASE WHEN regexp_full_match(o.t, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?')
                 THEN TRY_CAST(replace(o.t, 'T', ' ') AS TIMESTAMP) END AS order_purchase_ts,

@@ -379,3 +379,14 @@ def delivery_delay_by_category(spark: SparkSession, tables_dir: str) -> DataFram
         ("order_delivered_customer_date", "order_estimated_delivery_date"),
     )
     return order_insights.delivery_delay_by_category(detail)
+
+
+def seller_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, revenue and orders per seller state and customer state."""
+    raw = RawTables(spark, tables_dir)
+    detail = detail_plan.sales_detail_with_orders(
+        raw.items, raw.orders, raw.products, raw.translation, ("customer_id",)
+    )
+    return order_insights.seller_state_flows(
+        detail, read_raw(spark, tables_dir, "ods_sellers"), read_raw(spark, tables_dir, "ods_customers")
+    )

@@ -120,3 +120,26 @@ def delivery_delay_by_category(detail_with_delivery: DataFrame) -> DataFrame:
         F.col("late_lines").cast("bigint"),
         rounded_percent("late_lines", "delivered_lines").alias("late_share"),
     )
+
+
+def seller_state_flows(detail_with_customer: DataFrame, sellers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Units, exact revenue and distinct orders per (seller state, customer state) pair.
+
+    Each detail line takes its seller's state and its order's customer's state
+    (as stored; NULL when the seller, order or customer is unknown).
+    revenue_share is the pair's percent of all rounded revenue.  States are a
+    short list, so the pairs are few and their total is a window over them.
+    """
+    lines = (
+        detail_with_customer
+        .join(sellers.select("seller_id", F.col("seller_state")), on="seller_id", how="left")
+        .join(customers.select("customer_id", "customer_state"), on="customer_id", how="left")
+    )
+    pairs = summarize(lines, ["seller_state", "customer_state"], with_freight=False, distinct_products=False)
+    with_total = pairs.withColumn("_cents", to_cents("sales_amount")).withColumn(
+        "_total_cents", F.sum("_cents").over(Window.partitionBy())
+    )
+    return with_total.select(
+        "seller_state", "customer_state", "sales_quantity", "sales_amount", "order_count",
+        rounded_percent("_cents", "_total_cents").alias("revenue_share"),
+    )
