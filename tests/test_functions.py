@@ -97,3 +97,53 @@ def test_custom_cutoffs(spark):
     ranks = spark.createDataFrame([(r,) for r in range(1, 8)], "r int")
     got = [r.c for r in ranks.select(tier_code("r", core_max=2, support_max=5).alias("c")).collect()]
     assert got == ["core", "core", "support", "support", "support", "weak", "weak"]
+
+
+def _half_away(x) -> float:
+    """Round a Fraction half away from zero to 2 places, exactly."""
+    from fractions import Fraction
+
+    sign = -1 if x < 0 else 1
+    hundredths = (abs(x) * 100 + Fraction(1, 2)).__floor__()
+    return sign * hundredths / 100 if hundredths else 0.0
+
+
+def test_rounded_percent_against_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(7)
+    pairs = []
+    for _ in range(400):
+        total = rng.choice([rng.randint(1, 1000), rng.randint(1, 10**6), rng.randint(1, 10**15)])
+        part = rng.randint(-total, total) if rng.random() < 0.2 else rng.randint(0, total)
+        if rng.random() < 0.1:
+            total = -total
+        pairs.append((part, total))
+    pairs += [(1, 800), (3, 800), (5, 8000), (1, 40000), (-1, 800)]
+    df = spark.createDataFrame(pairs, "p long, t long")
+    got = [r.v for r in df.select(rounded_percent("p", "t").alias("v")).collect()]
+    want = [_half_away(Fraction(100 * p, t)) for p, t in pairs]
+    assert got == want
+
+
+def test_parse_double_against_python_rule(spark):
+    import math
+    import random
+    import re
+
+    rng = random.Random(11)
+    alphabet = list("0123456789+-.eE ,") + ["\t", "x", "NaN", "Infinity", "d"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(600)]
+    rule = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def expected(text):
+        core = text.strip(" \t\n\x0b\x0c\r")
+        if not rule.fullmatch(core):
+            return None
+        value = float(core)
+        return value if math.isfinite(value) else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(parse_double("t").alias("v")).collect()]
+    assert got == [expected(t) for t in texts]
