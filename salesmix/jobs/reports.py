@@ -15,6 +15,7 @@ from salesmix.operators.cleaning import (
     cast_measures as cast_line_measures,
     filter_has_category as keep_categorized,
     filter_has_price as keep_priced,
+    parse_purchase_time,
 )
 from salesmix.operators.joins import (
     join_orders as attach_orders,
@@ -133,7 +134,7 @@ def category_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_purchase_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order row's purchase time as a zoneless timestamp (bad text is NULL)."""
     raw = RawTables(spark, tables_dir)
-    return raw.orders.select("order_id", parse_timestamp_ntz("order_purchase_timestamp").alias("order_purchase_ts"))
+    return parse_purchase_time(raw.orders).select("order_id", "order_purchase_ts")
 
 
 def order_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from salesmix.operators import views
-from salesmix.plans.detail import project_detail, quarantine, sales_detail
+from salesmix.plans.detail import QUARANTINE_REASONS, project_detail, quarantine, sales_detail
 from salesmix.plans.report import category_share_report, category_summary, direct_share_report, report_from_raw
 
 from golden import golden_tables
@@ -87,6 +87,7 @@ def test_quarantine_accounts_for_every_pairing(spark):
     assert reasons == [
         ("o1", "3", "bad_price"), ("o1", "4", "bad_price"), ("o3", "2", "no_category"), ("o3", "3", "unknown_product"),
     ]
+    assert {r for _, _, r in reasons} <= set(QUARANTINE_REASONS)
     pairings = project_detail(t["items"], t["orders"], t["products"], t["translation"]).count()
     detail = sales_detail(t["items"], t["orders"], t["products"], t["translation"]).count()
     assert q.count() + detail == pairings
