@@ -96,3 +96,21 @@ def test_approximate_profile_agrees_with_exact(spark, data_root):
         a = approx[key]
         assert (a.row_count, a.null_count, a.blank_count) == (e.row_count, e.null_count, e.blank_count), key
         assert abs(a.distinct_count - e.distinct_count) <= 0.05 * e.distinct_count + 1, key
+
+
+def test_distributed_row_number_matches_window(spark):
+    from pyspark.sql import functions as F
+
+    from salesmix.operators.ranking import global_row_number, local_row_number, rank_order
+
+    # Made-up summary: 3000 keys, revenue with many ties and some NULLs, one NULL key.
+    df = spark.range(3000).select(
+        F.when(F.col("id") == 7, F.lit(None)).otherwise(F.format_string("k%05d", (F.col("id") * 7919) % 3000))
+        .alias("key"),
+        F.when(F.col("id") % 50 == 0, F.lit(None)).otherwise((F.col("id") % 37).cast("double")).alias("amount"),
+    )
+    order = rank_order("amount", "key")
+    want = {(r.key, r.amount): r.n for r in local_row_number(df, order, "n").collect()}
+    got = {(r.key, r.amount): r.n for r in global_row_number(df, order, "n", num_partitions=7).collect()}
+    assert got == want
+    assert sorted(got.values()) == list(range(1, 3001))
