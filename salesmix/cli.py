@@ -3,7 +3,7 @@
     python -m salesmix.cli detail  --tables DIR --output PATH [--format parquet|csv] [--files N]
     python -m salesmix.cli export  --tables DIR --output PATH
     python -m salesmix.cli rebuild --tables DIR --database NAME [--location PATH]
-    python -m salesmix.cli land    --tables DIR --output PATH [--overwrite]
+    python -m salesmix.cli land    --tables DIR --output PATH [--overwrite] [--strict]
 
 ``--tables`` is a folder of raw tables stored as ``<table>.parquet``.  Cluster
 settings (master, memory, ``spark.checkpoint.dir``) come from spark-submit or
@@ -56,6 +56,7 @@ def run(args: argparse.Namespace) -> None:
                 read_table(spark, args.tables, "landed_files"),
                 args.output,
                 overwrite=args.overwrite,
+                strict=args.strict,
             )
             result.groupBy("status").count().show()
     finally:
@@ -82,6 +83,7 @@ def parser() -> argparse.ArgumentParser:
     la.add_argument("--tables", required=True)
     la.add_argument("--output", required=True)
     la.add_argument("--overwrite", action="store_true")
+    la.add_argument("--strict", action="store_true", help="fail when an archive lacks a required file")
     return p
 
 

@@ -83,12 +83,17 @@ def write_records(records: DataFrame, base_dir: str) -> None:
     )
 
 
+class MissingSourceError(RuntimeError):
+    """Raised by a strict landing when archives lack required dataset files."""
+
+
 def land_deliveries(
     archives: DataFrame,
     landed: DataFrame,
     base_dir: str,
     datasets: dict[str, str] = DATASET_FILES,
     overwrite: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Land the new datasets of complete archives; report every required file.
 
@@ -97,11 +102,25 @@ def land_deliveries(
     required file, in which case nothing of it lands) and the number of data
     records landed.  The plan (a few rows per archive) and the result are
     stored reliably in the checkpoint folder; the unpacked records are kept
-    only for the write and the counts.
+    only for the write and the counts.  With ``strict``, any archive lacking a
+    required file fails the run before anything is written, naming the
+    archives and their missing files (at most 20 listed).
     """
     ensure_checkpoint_dir(archives.sparkSession)
     members = archive_members(archives)
     plan = landing_plan(archives, members, landed, datasets, overwrite).checkpoint(eager=True)
+    if strict:
+        missing = (
+            plan.where(~F.col("present"))
+            .groupBy("delivery_id")
+            .agg(F.array_sort(F.collect_list("file_name")).alias("files"))
+            .orderBy("delivery_id")
+            .limit(20)
+            .collect()
+        )
+        if missing:
+            listed = "; ".join(f"{r.delivery_id}: {', '.join(r.files)}" for r in missing)
+            raise MissingSourceError(f"archives lack required files: {listed}")
     to_load = plan.where(F.col("status") == "landed").select("delivery_id", "file_name", "table_name")
     wanted = archives.join(to_load.select("delivery_id").distinct(), on="delivery_id", how="left_semi")
     records = (

@@ -101,6 +101,17 @@ def test_landing_lands_complete_archives_once(spark, scratch):
     assert not (Path(base) / "table_name=ods_geolocation").exists()
 
 
+def test_strict_landing_fails_on_missing_source(spark, scratch):
+    import pytest
+
+    from salesmix.plans.landing import MissingSourceError
+
+    landed = spark.createDataFrame([], "delivery_id string, file_name string, landed_at timestamp")
+    with pytest.raises(MissingSourceError, match="d2: sellers_dataset.csv"):
+        land_deliveries(_archives(spark), landed, str(scratch / "raw"), strict=True)
+    assert not (scratch / "raw").exists()
+
+
 def test_large_archives_are_unpacked_per_member(spark):
     archives = _archives(spark)
     whole = sorted(tuple(r) for r in archive_records(archives).collect())
