@@ -109,6 +109,21 @@ def start_landing_stream(
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+INCOMPLETE_SCHEMA = "delivery_id string, missing_files array<string>, batch_id bigint"
+
+
+def incomplete_archives(spark: SparkSession, state_path: str) -> DataFrame:
+    """Every incomplete archive the stream has seen, with its missing names in sorted order."""
+    path = f"{state_path.rstrip('/')}/incomplete"
+    try:
+        found = spark.read.schema(INCOMPLETE_SCHEMA).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], INCOMPLETE_SCHEMA).select("delivery_id", "missing_files")
+    return found.select("delivery_id", "missing_files")
+
+
 def landed_files(spark: SparkSession, state_path: str) -> DataFrame:
     """All (delivery_id, file_name, records) landed by the stream so far."""
     return landed_so_far(spark, state_path, 2**62).select("delivery_id", "file_name", "records")

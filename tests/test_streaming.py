@@ -95,3 +95,9 @@ def test_landing_stream_survives_restart(spark, data_root, scratch):
     got = normalized(delivery_stream.landed_files(spark, state).collect())
     batch = storage.land_raw_tables(spark, tables).where("status = 'landed'").select("delivery_id", "file_name", "records")
     assert got == normalized(batch.collect())
+    reported = {r.delivery_id: r.missing_files for r in delivery_stream.incomplete_archives(spark, state).collect()}
+    expected = {}
+    for r in storage.validate_deliveries(spark, tables).collect():
+        expected.setdefault(r.delivery_id, []).append(r.missing_file)
+    assert reported == {k: sorted(v) for k, v in expected.items()}
+    assert reported
