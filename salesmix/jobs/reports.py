@@ -391,3 +391,8 @@ def seller_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_insights.seller_state_flows(
         detail, read_raw(spark, tables_dir, "ods_sellers"), read_raw(spark, tables_dir, "ods_customers")
     )
+
+
+def category_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's monthly revenue share beside the previous month's, with the change."""
+    return report_plan.category_share_trend(report_plan.monthly_category_share(_detail(spark, tables_dir)))

@@ -7,7 +7,7 @@ ranks run over it, never over the detail; the detail is scanned once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmix.operators.aggregates import summarize
@@ -99,3 +99,26 @@ def category_status_breakdown(detail: DataFrame) -> DataFrame:
     return summarize(
         detail, ["category_name_en", "order_status"], with_freight=False, distinct_products=False
     ).select("category_name_en", "order_status", "sales_quantity", "sales_amount", "order_count")
+
+
+def category_share_trend(monthly: DataFrame) -> DataFrame:
+    """Each category's monthly revenue share beside its share in the previous calendar month.
+
+    Works on the per-month report; lines without a purchase month are left
+    out.  previous_ratio is NULL when the category had no sales in the
+    month before (a gap is not bridged); ratio_change is the difference in
+    percentage points, computed on the two-decimal shares exactly.  The window
+    is partitioned by category, so it sees one row per month.
+    """
+    rows = monthly.where(F.col("order_month").isNotNull()).select(
+        "category_name_en", "order_month", "sales_amount_ratio"
+    )
+    w = Window.partitionBy("category_name_en").orderBy("order_month")
+    month_start = F.to_date(F.concat(F.col("order_month"), F.lit("-01")))
+    prior_month = F.date_format(F.add_months(month_start, -1), "yyyy-MM")
+    previous = F.when(F.lag("order_month").over(w) == prior_month, F.lag("sales_amount_ratio").over(w))
+    return rows.withColumn("previous_ratio", previous).withColumn(
+        "ratio_change",
+        (F.col("sales_amount_ratio").try_cast("decimal(10,2)") - F.col("previous_ratio").try_cast("decimal(10,2)"))
+        .cast("double"),
+    )
