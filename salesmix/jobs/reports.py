@@ -396,3 +396,12 @@ def seller_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's monthly revenue share beside the previous month's, with the change."""
     return report_plan.category_share_trend(report_plan.monthly_category_share(_detail(spark, tables_dir)))
+
+
+def repeat_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, revenue from people with more than one order and its share."""
+    raw = RawTables(spark, tables_dir)
+    detail = detail_plan.sales_detail_with_orders(
+        raw.items, raw.orders, raw.products, raw.translation, ("customer_id",)
+    )
+    return order_insights.repeat_customer_share(detail, raw.orders, read_raw(spark, tables_dir, "ods_customers"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmix.functions.measures import round_money, rounded_percent, rounded_ratio, to_cents
+from salesmix.functions.measures import cents_sql, ratio_sql, round_money, rounded_percent, rounded_ratio, to_cents
 from salesmix.functions.parsing import exact_money, parse_double, parse_int, parse_timestamp_ntz
 from salesmix.operators.aggregates import summarize
 from salesmix.operators.ranking import share_report
@@ -143,3 +143,39 @@ def seller_state_flows(detail_with_customer: DataFrame, sellers: DataFrame, cust
         "seller_state", "customer_state", "sales_quantity", "sales_amount", "order_count",
         rounded_percent("_cents", "_total_cents").alias("revenue_share"),
     )
+
+
+def repeat_customer_share(detail_with_customer: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per category, the revenue from people with more than one order and its share.
+
+    A person is a customer_unique_id; their orders are the distinct order ids
+    of order rows whose customer_id belongs to them.  Each detail line is
+    credited to a repeat person when its order's customer is one.  Orders per
+    person are counted with a distinct aggregation (partial aggregation first,
+    so a very active person does not gather their orders in one task); the
+    repeat people are then a semi-join filter, not a collected list.
+    """
+    people = customers.select("customer_id", "customer_unique_id")
+    orders_of_people = orders.select("order_id", "customer_id").join(people, on="customer_id", how="inner")
+    repeaters = (
+        orders_of_people.groupBy("customer_unique_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+        .where(F.col("_orders") >= 2)
+        .select("customer_unique_id", F.lit(True).alias("_repeat"))
+    )
+    lines = (
+        detail_with_customer.join(people, on="customer_id", how="left")
+        .join(repeaters, on="customer_unique_id", how="left")
+    )
+    amount = exact_money("price")
+    per_category = lines.groupBy("category_name_en").agg(
+        round_money(F.sum(amount)).alias("revenue"),
+        F.coalesce(round_money(F.sum(F.when(F.col("_repeat"), amount))), F.lit(0).cast("decimal(38,2)"))
+        .alias("repeat_revenue"),
+    )
+    return per_category.select(
+        "category_name_en",
+        F.col("revenue").cast("double").alias("sales_amount"),
+        F.col("repeat_revenue").cast("double").alias("repeat_sales_amount"),
+        F.expr(ratio_sql(cents_sql("repeat_revenue"), cents_sql("revenue"), 100)).alias("repeat_share"),
+    )
