@@ -120,15 +120,27 @@ def share_report(
     instance per month), which keeps each window's input to one group.
     """
     parts = partition_by or []
-    with_totals = add_shares(attach_totals(summary, parts, gather=(ranking != "global")))
     order = rank_order("sales_amount", key)
+    tiers = {
+        "label": ("category_type", lambda rank: tier_label(rank, core_max, support_max)),
+        "code": ("category_type_code", lambda rank: tier_code(rank, core_max, support_max)),
+    }
     if ranking == "global" and not parts:
-        ranked = global_row_number(with_totals, order, "sales_amount_rank")
-    else:
-        ranked = local_row_number(with_totals, order, "sales_amount_rank", parts)
-    ranked = ranked.drop("total_quantity", "total_sales_amount")
-    if tier == "label":
-        ranked = ranked.withColumn("category_type", tier_label("sales_amount_rank", core_max, support_max))
-    elif tier == "code":
-        ranked = ranked.withColumn("category_type_code", tier_code("sales_amount_rank", core_max, support_max))
-    return ranked
+        with_totals = add_shares(attach_totals(summary, gather=False))
+        ranked = global_row_number(with_totals, order, "sales_amount_rank").drop("total_quantity", "total_sales_amount")
+        if tier:
+            name, build = tiers[tier]
+            ranked = ranked.withColumn(name, build(F.col("sales_amount_rank")))
+        return ranked
+    # One window pass for the totals, then one projection for shares, rank and tier.
+    with_totals = attach_totals(summary, parts)
+    rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+    columns = list(summary.columns) + [
+        rounded_percent("sales_quantity", "total_quantity").alias("quantity_ratio"),
+        rounded_money_percent("sales_amount", "total_sales_amount").alias("sales_amount_ratio"),
+        rank.alias("sales_amount_rank"),
+    ]
+    if tier:
+        name, build = tiers[tier]
+        columns.append(build(rank).alias(name))
+    return with_totals.select(*columns)
