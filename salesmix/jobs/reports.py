@@ -405,3 +405,12 @@ def repeat_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw.items, raw.orders, raw.products, raw.translation, ("customer_id",)
     )
     return order_insights.repeat_customer_share(detail, raw.orders, read_raw(spark, tables_dir, "ods_customers"))
+
+
+def customer_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category and first-purchase month, split into first-month and returning revenue."""
+    raw = RawTables(spark, tables_dir)
+    detail = detail_plan.sales_detail_with_orders(
+        raw.items, raw.orders, raw.products, raw.translation, ("customer_id",)
+    )
+    return order_insights.customer_cohort_revenue(detail, raw.orders, read_raw(spark, tables_dir, "ods_customers"))

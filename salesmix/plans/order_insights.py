@@ -179,3 +179,43 @@ def repeat_customer_share(detail_with_customer: DataFrame, orders: DataFrame, cu
         F.col("repeat_revenue").cast("double").alias("repeat_sales_amount"),
         F.expr(ratio_sql(cents_sql("repeat_revenue"), cents_sql("revenue"), 100)).alias("repeat_share"),
     )
+
+
+def customer_cohort_revenue(detail_with_customer: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue per category and cohort month, split into first-month and returning revenue.
+
+    A person (customer_unique_id) belongs to the cohort of the month of their
+    earliest parseable purchase across all their orders.  A detail line counts
+    as returning when its own purchase month is later than its person's
+    cohort month.  Lines without a person or a purchase date, and people
+    without a dated order, fall in the NULL cohort.  The cohort month comes
+    from a grouped minimum per person (partial aggregation first), never from
+    a window over one person's orders.
+    """
+    people = customers.select("customer_id", "customer_unique_id")
+    dated = (
+        orders.select("customer_id", F.date_format(F.to_date(parse_timestamp_ntz("order_purchase_timestamp")), "yyyy-MM")
+                      .alias("month"))
+        .join(people, on="customer_id", how="inner")
+    )
+    cohorts = dated.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    lines = (
+        detail_with_customer.join(people, on="customer_id", how="left")
+        .join(cohorts, on="customer_unique_id", how="left")
+        .withColumn("line_month", F.date_format(F.col("order_date"), "yyyy-MM"))
+    )
+    amount = exact_money("price")
+    returning = F.col("line_month") > F.col("cohort_month")
+    per_group = lines.groupBy("category_name_en", "cohort_month").agg(
+        F.count(F.lit(1)).alias("sales_quantity"),
+        round_money(F.sum(amount)).alias("revenue"),
+        F.coalesce(round_money(F.sum(F.when(returning, amount))), F.lit(0).cast("decimal(38,2)")).alias("returning"),
+    )
+    return per_group.select(
+        "category_name_en",
+        "cohort_month",
+        F.col("sales_quantity").cast("bigint"),
+        F.col("revenue").cast("double").alias("sales_amount"),
+        F.col("returning").cast("double").alias("returning_sales_amount"),
+        F.expr(ratio_sql(cents_sql("returning"), cents_sql("revenue"), 100)).alias("returning_share"),
+    )
