@@ -414,3 +414,10 @@ def customer_cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw.items, raw.orders, raw.products, raw.translation, ("customer_id",)
     )
     return order_insights.customer_cohort_revenue(detail, raw.orders, read_raw(spark, tables_dir, "ods_customers"))
+
+
+def seller_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed orders, reviews and average score per seller of the sales detail."""
+    return order_insights.category_review_scores(
+        _detail(spark, tables_dir), read_raw(spark, tables_dir, "ods_order_reviews"), key="seller_id"
+    )

@@ -45,29 +45,29 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     )
 
 
-def category_review_scores(detail: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Reviewed orders, reviews and average score per category of the sales detail.
+def category_review_scores(detail: DataFrame, reviews: DataFrame, key: str = "category_name_en") -> DataFrame:
+    """Reviewed orders, reviews and average score per category (or other ``key``) of the sales detail.
 
     A review counts when its score is an integer from 1 to 5.  Each distinct
     (order, review, score) counts once per category that the order has lines
     in, however many lines; avg_score is the exact mean rounded half away from
     zero to two places, low_score_share the percent of reviews scoring 1 or 2.
     """
-    orders_in_category = detail.select("category_name_en", "order_id").distinct()
+    orders_in_category = detail.select(key, "order_id").distinct()
     scored = (
         reviews.select("order_id", "review_id", parse_int("review_score").alias("score"))
         .where(F.col("score").between(1, 5))
         .distinct()
     )
     pairs = orders_in_category.join(scored, on="order_id", how="inner")
-    per_category = pairs.groupBy("category_name_en").agg(
+    per_category = pairs.groupBy(key).agg(
         F.count_distinct("order_id").alias("reviewed_orders"),
         F.count(F.lit(1)).alias("reviews"),
         F.sum("score").alias("score_sum"),
         F.sum(F.when(F.col("score") <= 2, 1).otherwise(0)).alias("low"),
     )
     return per_category.select(
-        "category_name_en",
+        key,
         F.col("reviewed_orders").cast("bigint"),
         F.col("reviews").cast("bigint"),
         rounded_ratio("score_sum", "reviews").alias("avg_score"),
