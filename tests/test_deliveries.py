@@ -66,6 +66,7 @@ def test_file_names_and_missing(spark):
 
 
 def test_skip_ingested(spark):
+    # Made-up delivered and landed files.
     incoming = spark.createDataFrame([("d1", "a.csv"), ("d1", "b.csv"), ("d2", "a.csv")], "delivery_id string, file_name string")
     landed = spark.createDataFrame([("d1", "a.csv", dt.datetime(2021, 1, 1)), ("d9", "a.csv", dt.datetime(2021, 1, 1))],
                                    "delivery_id string, file_name string, landed_at timestamp")

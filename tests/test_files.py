@@ -78,6 +78,7 @@ def test_scan_inferred_reads_multiline_and_doubled_quotes(spark, scratch):
 
 
 def _report(spark):
+    # Made-up report rows with names that need quoting or keep their spaces.
     rows = [
         ("home, garden", 3, 50.0, 52.0, 2, 2, 50.0, 50.0, 1, "核心类目"),
         ("sapato_fino ", 1, 20.0, 22.5, 1, 1, 16.67, 20.0, 2, "核心类目"),

@@ -11,6 +11,7 @@ from salesmix.functions.measures import rounded_percent
 from salesmix.functions.parsing import parse_double, parse_int, parse_timestamp_ntz
 from salesmix.functions.tiers import decode_tier_code, tier_code, tier_label
 
+# Made-up cell texts, odd on purpose, with the number each should parse to.
 NUMBER_CASES = [
     ("85.53", 85.53), ("19.995", 19.995), ("1e3", 1000.0), (" 45.00", 45.0), ("45.00 ", 45.0), ("\t7\n", 7.0),
     ("-5.00", -5.0), ("+2.5", 2.5), (".5", 0.5), ("5.", 5.0), ("0.00", 0.0), ("1E-2", 0.01),
@@ -26,6 +27,7 @@ def test_parse_double(spark):
     assert got == [v for _, v in NUMBER_CASES]
 
 
+# Made-up line-number texts.
 INT_CASES = [("1", 1), ("01", 1), (" 2", 2), ("3 ", 3), ("-4", -4), ("+5", 5), ("1.0", None), ("", None),
              (None, None), ("x", None), ("99999999999", None), ("1e2", None)]
 
@@ -36,6 +38,7 @@ def test_parse_int(spark):
     assert got == [v for _, v in INT_CASES]
 
 
+# Made-up purchase-time texts.
 TS_CASES = [
     ("2021-04-04 13:15:23", dt.datetime(2021, 4, 4, 13, 15, 23)),
     ("2021-04-04T13:15:23", dt.datetime(2021, 4, 4, 13, 15, 23)),
