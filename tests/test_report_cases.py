@@ -58,3 +58,22 @@ def test_top_units_view_is_chosen_by_revenue(spark):
     assert "cheap" not in [r.category_name_en for r in top]
     assert [r.position for r in top] == [1, 2, 3, 4, 5]
     assert [r.sales_amount_rank for r in top] == sorted(r.sales_amount_rank for r in top)
+
+
+def test_share_trend_does_not_bridge_gap_months(spark):
+    from salesmix.plans.report import category_share_trend
+
+    # Made-up monthly shares: "a" sells in January, February and April; "b" only in February.
+    monthly = spark.createDataFrame(
+        [("2022-01", "a", 100.0), ("2022-02", "a", 60.5), ("2022-02", "b", 39.5), ("2022-04", "a", 100.0),
+         (None, "a", 100.0)],
+        "order_month string, category_name_en string, sales_amount_ratio double",
+    )
+    rows = {(r.category_name_en, r.order_month): (r.previous_ratio, r.ratio_change)
+            for r in category_share_trend(monthly).collect()}
+    assert rows == {
+        ("a", "2022-01"): (None, None),
+        ("a", "2022-02"): (100.0, -39.5),
+        ("b", "2022-02"): (None, None),
+        ("a", "2022-04"): (None, None),
+    }
