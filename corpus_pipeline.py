@@ -14,20 +14,22 @@ from salesmix.llm import jobs
 from salesmix.llm.line_dedup import without_repeated_lines
 from salesmix.llm.packing import pack
 from salesmix.llm.simhash import near_duplicates
-from salesmix.llm.storage import stored
+from salesmix.llm.storage import stored, unused
 from salesmix.llm.tokens import definition_text
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose quality score is below one half."""
-    scored = jobs.with_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where("score >= 0.5").select(docs.columns)
+    name = unused(docs, "score")
+    scored = jobs.with_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), name)
+    return scored.where(F.col(name) >= 0.5).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic documents."""
-    scored = jobs.with_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where("score < 0.5").select(docs.columns)
+    name = unused(docs, "score")
+    scored = jobs.with_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), name)
+    return scored.where(F.col(name) < 0.5).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

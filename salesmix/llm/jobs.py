@@ -35,14 +35,14 @@ def labelled(documents: DataFrame, labels: DataFrame, label: str, parts: int, pa
     return documents.select("doc_id", "text").join(known, "doc_id")
 
 
-def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def with_quality(documents: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
     """``documents`` with a quality score learnt from the labelled ones among them."""
-    return quality.score(documents, quality.learn(labelled(documents, labels, "quality", 3, 1)))
+    return quality.score(documents, quality.learn(labelled(documents, labels, "quality", 3, 1)), name=name)
 
 
-def with_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def with_toxicity(documents: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
     """``documents`` with a toxicity score learnt from the labelled ones among them."""
-    return toxicity.score(documents, toxicity.learn(labelled(documents, labels, "toxic", 5, 0)))
+    return toxicity.score(documents, toxicity.learn(labelled(documents, labels, "toxic", 5, 0)), name=name)
 
 
 def _predictions(scored: DataFrame, parts: int, part: int) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmix.llm.storage import stored
+from salesmix.llm.storage import stored, unused
 from salesmix.llm.tokens import steps
 
 #: Base of the hash of a sequence of words, and its inverse modulo 2**64.
@@ -168,6 +168,7 @@ def repeated_lines(
     equal in lower case or, from ``near_words`` words on, at most one edit of a word apart.  Lines of fewer than
     ``least_words`` words never count as repeated.  Returns a row per document: the id column, n_lines (lines long
     enough to be compared) and repeated (their numbers from 0, ascending).  Missing and empty texts have no lines.
+    Documents without an id count as having none either.
     """
     if near_words <= least_words // 2 + 1:
         raise ValueError("near_words is too small for the halves of a line to tell anything")
@@ -178,7 +179,8 @@ def repeated_lines(
         "distinct-lines",
     )
     near = _near_lines(documents, distinct, id_column, text_column).withColumn("near", F.lit(True))
-    known = distinct.select("high", "low", "place").join(near, ["high", "low"], "left")
+    # Stored apart, so that the join with all lines is alone in its stage and Spark can split a very frequent line.
+    known = stored(distinct.select("high", "low", "place").join(near, ["high", "low"], "left"), "known-lines")
     repeated = lines.select("document", "line", "high", "low").join(known, ["high", "low"]).select(
         "document", "line", (F.coalesce("near", F.lit(False)) | (place != F.col("place"))).alias("repeats")
     )
@@ -199,9 +201,10 @@ def without_repeated_lines(
     unique.
     """
     found = repeated_lines(documents, id_column, text_column, least_words, near_words)
-    found = found.where("size(repeated) > 0").select(F.col(id_column).alias("_document"), "n_lines", "repeated")
-    joined = documents.join(found, F.col(id_column) == F.col("_document"), "left")
-    kept = joined.where("repeated is null or size(repeated) < n_lines")
-    text = F.expr(f"array_join(filter(split(`{text_column}`, '\n'), (line, at) -> not array_contains(repeated, at)), '\n')")
-    shorter = F.when(F.col("repeated").isNull(), F.col(text_column)).otherwise(text)
+    document, lines = unused(documents, "document"), unused(documents, "lines")
+    found = found.where("size(repeated) > 0").select(F.col(id_column).alias(document), F.struct("n_lines", "repeated").alias(lines))
+    joined = documents.join(found, F.col(id_column) == F.col(document), "left")
+    kept = joined.where(f"{lines} is null or size({lines}.repeated) < {lines}.n_lines")
+    text = F.expr(f"array_join(filter(split(`{text_column}`, '\\n'), (line, at) -> not array_contains({lines}.repeated, at)), '\\n')")
+    shorter = F.when(F.col(lines).isNull(), F.col(text_column)).otherwise(text)
     return kept.select(*(shorter.alias(c) if c == text_column else F.col(c) for c in documents.columns))

@@ -202,7 +202,7 @@ def near_duplicates(
     """
     every = stored(fingerprints(documents, words, id_column, text_column), "fingerprints")
     distinct = stored(every.groupBy("fingerprint").agg(F.min(id_column).cast("long").alias("node")), "distinct-fingerprints")
-    links = near_links(distinct, radius)
+    links = near_links(distinct.where("node is not null"), radius)
     least = smallest_member(links, "node", "other")
     component = distinct.join(least, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return every.join(component, "fingerprint").select(

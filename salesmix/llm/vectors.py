@@ -20,7 +20,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """id and vector (of doubles) of the rows that take part: without missing or non-finite components, and of the
     length that most vectors have (the smaller of equally frequent ones)."""
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    rows = rows.where("vector is not null and size(vector) > 0 and forall(vector, x -> x is not null and abs(x) < double('infinity'))")
+    rows = rows.where("id is not null and vector is not null and size(vector) > 0 and forall(vector, x -> x is not null and abs(x) < double('infinity'))")
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return rows.where(F.size("vector") == (lengths.length if lengths else 0))
 
@@ -37,14 +37,14 @@ def without_copies(rows: DataFrame, most: int) -> DataFrame:
 
 def sample(distinct: DataFrame) -> np.ndarray:
     """At most SAMPLE vectors, chosen by a hash of their ids, as a matrix."""
-    rows = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()
-    return rows.flatten().to_numpy().reshape(len(rows), -1)
+    return matrix(distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow().column(0))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long vectors as a matrix."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    width = len(column[0]) if len(column) else 0
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
 
 
 def in_blocks(rows: DataFrame, order: list[str | Column], size: int) -> tuple[DataFrame, int]:
