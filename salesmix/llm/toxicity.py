@@ -9,7 +9,6 @@ labelled documents decides.  Repeated windows are compressed once.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -114,55 +113,66 @@ def _grams(text: str) -> Iterable[str]:
     return {text[i:i + GRAM] for i in range(len(text) - GRAM + 1)}
 
 
-def fit(texts: list[str], labels: list[int]) -> ToxicityModel | None:
+def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
     """Make the dictionaries and calibrate them; None unless there are texts of both kinds that can be told apart."""
-    split = [[window(w[:LONGEST]) for w in text.lower().split()] for text in texts]
-    n_words = [sum(len(s) for s, y in zip(split, labels, strict=True) if y == k) for k in (0, 1)]
-    if not all(n_words):
+    words = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string())))
+    coded, sizes = words.flatten().dictionary_encode(), np.diff(words.offsets.to_numpy())
+    numbers: dict[str, int] = {}  # of the different windows
+    of_word = [numbers.setdefault(window(w[:LONGEST]), len(numbers)) for w in coded.dictionary.to_pylist()]
+    code = np.array(of_word, dtype=np.int64)[coded.indices.to_numpy()]
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    toxic, names, n = labels[text] == 1, list(numbers), len(numbers)
+    if not toxic.any() or toxic.all():
         return None
-    # The places of a run of letters are the words before it: copies of a document add none.
-    pairs = [{(a, b) for s, y in zip(split, labels, strict=True) if y == k for a, b in zip(["", *s], s, strict=False)} for k in (0, 1)]
-    places: dict[str, set[str]] = defaultdict(set)
-    for before, word in pairs[1]:
-        for gram in _grams(word):
-            places[gram].add(before)
-    toxic_places = {g: len(p) for g, p in places.items() if len(p) >= LEAST_PLACES}
-    ordinary_places: dict[str, set[str]] = defaultdict(set)
-    shared: dict[str, list[str]] = {}
-    for before, word in pairs[0]:
-        if word not in shared:
-            shared[word] = [g for g in _grams(word) if g in toxic_places]
-        for gram in shared[word]:
-            ordinary_places[gram].add(before)
-    scale = n_words[0] / n_words[1]
-    marks = {g for g, n in toxic_places.items() if n * scale / (1 + len(ordinary_places.get(g, ()))) >= LEAST_RATIO}
-    frequent, toxic = Counter(), Counter()
-    for words, label in zip(split, labels, strict=True):
-        (toxic if label else frequent).update(w for w in set(words) if not label or not marks.isdisjoint(_grams(w)))
-    if not toxic:
+
+    gram_numbers: dict[str, int] = {}
+    grams = [[gram_numbers.setdefault(g, len(gram_numbers)) for g in sorted(_grams(name))] for name in names]
+    n_grams = np.fromiter(map(len, grams), dtype=np.int64, count=n)
+    flat = np.array([g for own in grams for g in own], dtype=np.int64)
+    first = np.cumsum(n_grams) - n_grams
+    before = np.append(n, code[:-1])
+    before[np.flatnonzero(np.diff(text, prepend=-1))] = n
+
+    def places(kind: np.ndarray) -> np.ndarray:
+        """In how many places each run of letters stands: the different words before it, so copies of a text add none."""
+        pairs = np.unique(before[kind] * n + code[kind])
+        word, times = pairs % n, n_grams[pairs % n]
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        gram = flat[np.repeat(first[word], times) + nth]
+        return np.bincount(np.unique(gram * (n + 1) + np.repeat(pairs // n, times)) // (n + 1), minlength=len(gram_numbers))
+
+    in_toxic = places(toxic)
+    possible = np.bincount(np.repeat(np.arange(n), n_grams), in_toxic[flat] >= LEAST_PLACES, minlength=n) > 0
+    ratio = in_toxic * ((~toxic).sum() / toxic.sum()) / (1 + places(~toxic & possible[code]))
+    marks = (in_toxic >= LEAST_PLACES) & (ratio >= LEAST_RATIO)
+    marked = np.bincount(np.repeat(np.arange(n), n_grams), marks[flat], minlength=n) > 0
+    if not marked.any():
         return None
-    in_order = lambda counts, most: [w.encode() for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:most]]
-    common = in_order(frequent, ORDINARY_WORDS)
-    model = ToxicityModel(b"".join(common[::-1]), b"".join(in_order(toxic, TOXIC_WORDS)[::-1]), (b"".join(common[:6]), b"".join(common[6:7])))
-
-    windows = Windows(*model.key())
-    seen = np.full((2, CASES), 0.5)
-    cases = {w: windows.case(w) for w in set().union(*split)}
-    for words, label in zip(split, labels, strict=True):
-        seen[label] += np.bincount([cases[w] for w in words], minlength=CASES)
-    ratio = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
-    ratio[:2 * (MOST_LEFT + 1)] = 0  # no gain is no evidence, however long a text is
-    model.weights = np.where(ratio >= 1, ratio, 0).tolist()
-
-    evidence = np.array([sum(model.weights[cases[w]] for w in words) for words in split])
-    truth, levels = np.array(labels) == 1, np.unique(evidence)
+
+    def frequent(kind: np.ndarray, most: int) -> list[bytes]:
+        """The windows that stand in most texts of a kind."""
+        count = np.bincount(np.unique(text[kind] * n + code[kind]) % n, minlength=n)
+        found = sorted(np.flatnonzero(count).tolist(), key=lambda w: (-count[w], names[w]))
+        return [names[w].encode() for w in found[:most]]
+
+    common = frequent(~toxic, ORDINARY_WORDS)
+    content = frequent(toxic & marked[code], TOXIC_WORDS)
+    model = ToxicityModel(b"".join(common[::-1]), b"".join(content[::-1]), (b"".join(common[:6]), b"".join(common[6:7])))
+    cases = np.array(list(map(Windows(*model.key()).case, names)))[code]
+    seen = np.stack([np.bincount(cases[kind], minlength=CASES) + 0.5 for kind in (~toxic, toxic)])
+    weight = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
+    weight[:2 * (MOST_LEFT + 1)] = 0  # no gain is no evidence, however long a text is
+    model.weights = np.where(weight >= 1, weight, 0).tolist()
+
+    evidence = np.bincount(text, np.array(model.weights)[cases], minlength=len(sizes))
+    levels = np.unique(evidence)
     between = [*((levels[1:] + levels[:-1]) / 2), levels[-1] + 1]
-    model.threshold = float(max(between, key=lambda t: ((evidence >= t) == truth).mean()))
+    model.threshold = float(max(between, key=lambda t: ((evidence >= t) == (labels == 1)).mean()))
     return model
 
 
 def learn(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "label", id_column: str = "doc_id", most: int = 4000
+    labelled: DataFrame, text_column: str = "text", label_column: str = "label", id_column: str = "doc_id", most: int = 3000
 ) -> ToxicityModel | None:
     """Learn from labelled texts (1: toxic, 0: not; rows with another or no label are left out).
 
@@ -171,7 +181,7 @@ def learn(
     rows = labelled.where(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull())
     rows = rows.select(id_column, text_column, F.col(label_column).cast("int").alias("label"))
     sample = rows.orderBy(F.xxhash64(id_column), id_column).limit(most).select(text_column, "label").toArrow()
-    return fit(sample.column(0).to_pylist(), sample.column(1).to_pylist())
+    return fit(sample.column(0).combine_chunks(), sample.column(1).to_numpy())
 
 
 def score(documents: DataFrame, model: ToxicityModel | None, text_column: str = "text", name: str = "score") -> DataFrame:
