@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITE_SPACE = "[ \t\n\x0b\x0c\r]"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Decimal text: optional sign, digits with an optional '.' point (or a bare
 # fraction), optional exponent.  Comma decimals, NaN, infinities, hex and the
@@ -42,8 +42,7 @@ def quote_identifier(name: str) -> str:
 
 
 def _stripped_sql(name: str) -> str:
-    trim = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
-    return f"regexp_replace(CAST({quote_identifier(name)} AS STRING), '{trim}', '')"
+    return f"btrim(CAST({quote_identifier(name)} AS STRING), '{WHITE_SPACE}')"
 
 
 def strip_space(name: str) -> Column:
@@ -91,7 +90,9 @@ def exact_money(c: Column | str) -> Column:
     Spark converts a double to decimal through its shortest decimal text, so a
     price parsed from '19.995' becomes exactly 19.995.  Summing these decimals
     gives results that do not depend on row order or partitioning, unlike
-    double sums.
+    double sums.  A value too large for that is an error, so it can't vanish from a sum.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return col.try_cast(MONEY_DECIMAL)
+    exact = col.try_cast(MONEY_DECIMAL)
+    too_large = F.raise_error(F.concat(F.lit("amount too large to sum exactly: "), col.cast("string")))
+    return F.when(col.isNotNull() & exact.isNull(), too_large).otherwise(exact)

@@ -33,6 +33,12 @@ from salesmix.schemas import RAW_TABLES
 from salesmix.sources.raw import RawTables, read_raw
 
 
+def _lines_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales detail without its orders, for counts that repeated orders can't change."""
+    raw = RawTables(spark, tables_dir)
+    return detail_plan.sales_detail(raw.items, None, raw.products, raw.translation)
+
+
 def _detail(spark: SparkSession, tables_dir: str, keep_blanks: bool = False) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return detail_plan.sales_detail(raw.items, raw.orders, raw.products, raw.translation, keep_blanks=keep_blanks)
@@ -182,13 +188,13 @@ def category_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_category_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct orders per category (HyperLogLog++, bounded error)."""
-    return aggregates.approx_distinct(_detail(spark, tables_dir), "category_name_en", "order_id", "approx_order_count")
+    return aggregates.approx_distinct(_lines_by_category(spark, tables_dir), "category_name_en", "order_id", "approx_order_count")
 
 
 def approx_category_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct products per category (HyperLogLog++, bounded error)."""
     return aggregates.approx_distinct(
-        _detail(spark, tables_dir), "category_name_en", "product_id", "approx_product_count"
+        _lines_by_category(spark, tables_dir), "category_name_en", "product_id", "approx_product_count"
     )
 
 

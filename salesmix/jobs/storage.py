@@ -129,7 +129,7 @@ def skip_ingested(spark: SparkSession, tables_dir: str, overwrite: bool = False)
 
 def ingest_delivery_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CSV record of every CSV member of every delivered archive."""
-    return archive_source.archive_records(_archives(spark, tables_dir))
+    return archive_source.archive_records(_archives(spark, tables_dir)).drop("member_no")
 
 
 def land_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,12 +69,17 @@ def landing_plan(
 def write_records(records: DataFrame, base_dir: str) -> None:
     """Write each (table, delivery) group of records as CSV text, header first.
 
+    Where a delivery holds a file in several members, only the first one's header is written.
     Rewrites only the (table, delivery) folders being written (dynamic
     partition overwrite), so other deliveries' landed files stay.
     """
+    group = ["table_name", "delivery_id"]
+    first = records.groupBy(*group).agg(F.min("member_no").alias("first_member"))
     (
-        records.repartition("table_name", "delivery_id")
-        .sortWithinPartitions("table_name", "delivery_id", "member_path", "record_no")
+        records.join(first, group)
+        .where((F.col("record_no") > 0) | (F.col("member_no") == F.col("first_member")))
+        .repartition(*group)
+        .sortWithinPartitions(*group, "member_no", "record_no")
         .select("table_name", "delivery_id", "record")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -103,24 +108,22 @@ def land_deliveries(
     records landed.  The plan (a few rows per archive) and the result are
     stored reliably in the checkpoint folder; the unpacked records are kept
     only for the write and the counts.  With ``strict``, any archive lacking a
-    required file fails the run before anything is written, naming the
-    archives and their missing files (at most 20 listed).
+    required file fails the run before anything is written, with the
+    number of such archives and the missing files of the first 20.
     """
     ensure_checkpoint_dir(archives.sparkSession)
     members = archive_members(archives)
     plan = landing_plan(archives, members, landed, datasets, overwrite).checkpoint(eager=True)
     if strict:
-        missing = (
+        incomplete = (
             plan.where(~F.col("present"))
             .groupBy("delivery_id")
             .agg(F.array_sort(F.collect_list("file_name")).alias("files"))
-            .orderBy("delivery_id")
-            .limit(20)
-            .collect()
         )
+        missing = incomplete.orderBy("delivery_id").limit(20).collect()
         if missing:
             listed = "; ".join(f"{r.delivery_id}: {', '.join(r.files)}" for r in missing)
-            raise MissingSourceError(f"archives lack required files: {listed}")
+            raise MissingSourceError(f"{incomplete.count()} archives lack required files, first {listed}")
     to_load = plan.where(F.col("status") == "landed").select("delivery_id", "file_name", "table_name")
     wanted = archives.join(to_load.select("delivery_id").distinct(), on="delivery_id", how="left_semi")
     records = (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import tracemalloc
+import warnings
 import zipfile
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmix.operators import deliveries
 from salesmix.plans.landing import land_deliveries
 from salesmix.schemas import REQUIRED_DATASET_FILES
-from salesmix.sources.archives import archive_members, archive_records, split_records
+from salesmix.sources.archives import archive_members, archive_records, split_chunks, split_records
 
 # Made-up member text: BOM, CRLF, a quoted field with a line break and doubled quotes.
 TRICKY = '﻿id,name,value,note\r\n01001,item 0,5,"say ""hi"",\r\nthere"\r\n2,item 1,,plain\r\n'
@@ -113,10 +115,44 @@ def test_strict_landing_fails_on_missing_source(spark, scratch):
     assert not (scratch / "raw").exists()
 
 
-def test_large_archives_are_unpacked_per_member(spark):
-    archives = _archives(spark)
-    whole = sorted(tuple(r) for r in archive_records(archives).collect())
-    split = sorted(tuple(r) for r in archive_records(archives, split_bytes=0).collect())
-    mixed = sorted(tuple(r) for r in archive_records(archives, split_bytes=2000).collect())
-    assert split == whole and mixed == whole
-    assert len(whole) > 20
+def _zipped(members, kind=zipfile.ZIP_DEFLATED):
+    """Bytes of a made-up archive with these (path, content) members."""
+    out = io.BytesIO()
+    with warnings.catch_warnings(), zipfile.ZipFile(out, "w", kind) as archive:
+        warnings.simplefilter("ignore")  # a path may come twice
+        for path, content in members:
+            archive.writestr(path, content)
+    return out.getvalue()
+
+
+def test_members_of_one_path_or_name_all_land_under_one_header(spark, scratch):
+    # Made-up exports: the order file comes three times, twice under one path.
+    lines = [("a/orders_dataset.csv", "id,name\n1,x\n"), ("a/orders_dataset.csv", "id,name\n2,y\n"), ("b/orders_dataset.csv", "id,name\n3,z\n")]
+    others = [(name, "id\n") for name in REQUIRED_DATASET_FILES if name != "orders_dataset.csv"]
+    for kind in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2):
+        archives = spark.createDataFrame([("d1", bytearray(_zipped(lines + others, kind)))], "delivery_id string, content binary")
+        records = archive_records(archives).where("file_name = 'orders_dataset.csv' and record_no = 1")
+        assert sorted(r.record for r in records.collect()) == ["1,x", "2,y", "3,z"]
+    landed = spark.createDataFrame([], "delivery_id string, file_name string, landed_at timestamp")
+    report = {r.file_name: r.records for r in land_deliveries(archives, landed, str(scratch / "raw")).collect()}
+    written = (scratch / "raw" / "table_name=ods_orders" / "delivery_id=d1").glob("part-*")
+    assert "".join(p.read_text() for p in written) == "id,name\n1,x\n2,y\n3,z\n" and report["orders_dataset.csv"] == 3
+
+
+def test_memory_does_not_grow_with_the_member():
+    def peak(n_chunks):
+        tracemalloc.start()
+        count = sum(1 for _ in split_chunks(b'1,"two\nlines",x\r\n' * 1000 for _ in range(n_chunks)))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return count, most
+
+    (few, small), (many, large) = peak(5), peak(100)
+    assert (few, many) == (5000, 100_000) and large < 1.5 * small
+
+
+def test_records_do_not_depend_on_how_chunks_are_cut():
+    data = b'\xef\xbb\xbfid,text\r\n1,"a ""b""\r\nc"\n\n2,\xc3\xa9'
+    for size in range(1, len(data)):
+        assert list(split_chunks(data[i:i + size] for i in range(0, len(data), size))) == list(split_records(data))
+    assert list(split_records(data)) == ["id,text", '1,"a ""b""\r\nc"', "", "2,é"]
