@@ -16,8 +16,10 @@ def test_profile_lists_columns_of_empty_tables(spark, exact):
 
 
 def test_amount_too_large_for_exact_sums_is_an_error(spark):
-    # Made-up prices.
-    prices = spark.createDataFrame([("12.5",), (None,), ("junk",), ("1e27",)], "price string").select(parse_double("price").alias("price"))
-    assert [r[0] and float(r[0]) for r in prices.limit(3).select(exact_money("price")).collect()] == [12.5, None, None]
+    def exact(*texts):  # made-up prices
+        prices = spark.createDataFrame([(t,) for t in texts], "price string").select(parse_double("price").alias("price"))
+        return [r[0] and float(r[0]) for r in prices.select(exact_money("price")).collect()]
+
+    assert exact("12.5", None, "junk") == [12.5, None, None]
     with pytest.raises(Exception, match="too large to sum exactly"):
-        prices.select(exact_money("price")).collect()
+        exact("1e27")
