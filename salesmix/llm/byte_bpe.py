@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from salesmix.llm.tokens import steps
+from salesmix.llm.tokens import no_cycles, steps
 from salesmix.llm.transducer import BpeTransducer
 
 #: How texts are split before encoding; tokens never cross a match.
@@ -117,6 +117,7 @@ class ByteBpe:
                 self.known[stretch] = ids
         return ids
 
+    @no_cycles()
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All ids of ``texts`` in one array, and the offsets where each text's ids start and the last ones end."""
         if len(self.known) > REMEMBERED:

@@ -7,8 +7,10 @@ across it, which is tried out when a vocabulary is loaded; for any other vocabul
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +36,19 @@ def definition_text(folder: str | None, name: str) -> str:
         return file.read()
 
 
+@contextmanager
+def no_cycles() -> Iterator[None]:
+    """Pause the search for reference cycles while many objects without any are made and kept: it would go over all
+    of them again and again."""
+    running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if running:
+            gc.enable()
+
+
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, held as bytes."""
 
@@ -84,6 +99,7 @@ class WordTokenizer:
         for word, (stem, tail) in cut.items():
             known[word] = known[stem] + known[tail]
 
+    @no_cycles()
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the offsets at which each text's ids start and the last ones end.
 
