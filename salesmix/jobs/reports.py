@@ -27,7 +27,7 @@ from salesmix.functions.parsing import parse_double, parse_timestamp_ntz
 from salesmix.functions.tiers import tier_code as tier_code_of, tier_label as tier_label_of
 from salesmix.operators import views
 from salesmix.plans import detail as detail_plan
-from salesmix.plans import order_insights
+from salesmix.plans import baskets, fulfilment, order_insights
 from salesmix.plans import report as report_plan
 from salesmix.schemas import RAW_TABLES
 from salesmix.sources.raw import RawTables, read_raw
@@ -352,6 +352,13 @@ def missing_translation_audit(spark: SparkSession, tables_dir: str) -> DataFrame
     return audits.missing_translations(raw.products, raw.translation, raw.items)
 
 
+def order_payment_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payments differ from the price and freight of their lines."""
+    return audits.order_payment_mismatches(
+        read_raw(spark, tables_dir, "ods_order_items"), read_raw(spark, tables_dir, "ods_order_payments")
+    )
+
+
 def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULL, blank and distinct cells per column of every raw table."""
     return audits.profile_tables({t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})
@@ -427,3 +434,38 @@ def seller_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_insights.category_review_scores(
         _detail(spark, tables_dir), read_raw(spark, tables_dir, "ods_order_reviews"), key="seller_id"
     )
+
+
+def seller_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines, late lines and average delivery days per seller, with its revenue rank."""
+    raw = RawTables(spark, tables_dir)
+    detail = detail_plan.sales_detail_with_orders(
+        raw.items, raw.orders, raw.products, raw.translation,
+        ("order_delivered_customer_date", "order_estimated_delivery_date"),
+    )
+    return fulfilment.seller_delivery_performance(detail)
+
+
+def review_delay_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per category and how many days after delivery they were written."""
+    return fulfilment.review_delay_by_category(
+        _lines_by_category(spark, tables_dir),
+        read_raw(spark, tables_dir, "ods_orders"),
+        read_raw(spark, tables_dir, "ods_order_reviews"),
+    )
+
+
+def categories_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of categories that share orders, with their lift."""
+    return baskets.categories_bought_together(_lines_by_category(spark, tables_dir))
+
+
+def category_shipping_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each category's goods travel, beside the freight paid."""
+    raw = RawTables(spark, tables_dir)
+    detail = detail_plan.sales_detail_with_orders(
+        raw.items, raw.orders, raw.products, raw.translation, ("customer_id",)
+    )
+    return fulfilment.category_shipping_distance(
+        detail, *(read_raw(spark, tables_dir, t) for t in ("ods_customers", "ods_sellers", "ods_geolocation"))
+    )
