@@ -29,20 +29,27 @@ def _held_out(parts: int, part: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def labelled(documents: DataFrame, labels: DataFrame, label: str, parts: int, part: int) -> DataFrame:
-    """doc_id, text and label of the labelled documents that may be learnt from."""
-    known = labels.select("doc_id", F.col(label).alias("label")).where(~_held_out(parts, part))
-    return documents.select("doc_id", "text").join(known, "doc_id")
+def labelled(documents: DataFrame, labels: DataFrame, label: str, parts: int, part: int, most: int) -> DataFrame:
+    """doc_id, text and label of up to ``most`` labelled documents that may be learnt from, chosen by a hash of their ids.
 
+    They are chosen by id alone, so no texts are shuffled, and the chosen ids are few enough to broadcast.  Documents
+    without a text and ids that occur more than once are left out.
+    """
+    known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1) & ~_held_out(parts, part))
+    texts = documents.select("doc_id", "text").where("text is not null")
+    single = texts.select("doc_id").join(known, "doc_id").groupBy("doc_id").agg(F.min("label").alias("label"), F.count("*").alias("n"))
+    chosen = single.where("n = 1").drop("n").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return texts.join(F.broadcast(chosen), "doc_id")
 
-def with_quality(documents: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
-    """``documents`` with a quality score learnt from the labelled ones among them."""
-    return quality.score(documents, quality.learn(labelled(documents, labels, "quality", 3, 1)), name=name)
 
+def with_quality(documents: DataFrame, labels: DataFrame, name: str = "score", most: int = 4000) -> DataFrame:
+    """``documents`` with a quality score learnt from up to ``most`` labelled ones among them."""
+    return quality.score(documents, quality.learn(labelled(documents, labels, "quality", 3, 1, most), most=most), name=name)
 
-def with_toxicity(documents: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
-    """``documents`` with a toxicity score learnt from the labelled ones among them."""
-    return toxicity.score(documents, toxicity.learn(labelled(documents, labels, "toxic", 5, 0)), name=name)
+
+def with_toxicity(documents: DataFrame, labels: DataFrame, name: str = "score", most: int = 3000) -> DataFrame:
+    """``documents`` with a toxicity score learnt from up to ``most`` labelled ones among them."""
+    return toxicity.score(documents, toxicity.learn(labelled(documents, labels, "toxic", 5, 0, most), most=most), name=name)
 
 
 def _predictions(scored: DataFrame, parts: int, part: int) -> DataFrame:
