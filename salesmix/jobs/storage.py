@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.operators import deliveries
-from salesmix.plans import landing, warehouse
+from salesmix.plans import landing, refresh, warehouse
 from salesmix.plans import detail as detail_plan
 from salesmix.plans import report as report_plan
 from salesmix.schemas import RAW_TABLES
@@ -136,3 +136,11 @@ def land_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land new datasets of complete archives into per-table directories; report each file."""
     base = new_work_dir(spark, "landing")
     return landing.land_deliveries(_archives(spark, tables_dir), _landed(spark, tables_dir), base)
+
+
+def refresh_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the delivered exports as raw tables and rebuild the layers; return each delivery's share report."""
+    return refresh.refresh_from_deliveries(
+        spark, read_table(spark, tables_dir, "export_archives"), _database("deliveries"),
+        database_location=new_work_dir(spark, "database"),
+    )

@@ -32,13 +32,14 @@ def join_products(items: DataFrame, products: DataFrame, columns: tuple[str, ...
     return items.join(right, on="product_id", how="left")
 
 
-def join_translation(lines: DataFrame, translation: DataFrame) -> DataFrame:
+def join_translation(lines: DataFrame, translation: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Attach the English category name through ``product_category_name``.
 
     A NULL category matches nothing (SQL equality), so it keeps a NULL name.
+    Rows only match within the same ``scope`` columns.
     """
-    right = translation.select("product_category_name", "product_category_name_english")
-    return lines.join(right, on="product_category_name", how="left")
+    right = translation.select(*scope, "product_category_name", "product_category_name_english")
+    return lines.join(right, on=[*scope, "product_category_name"], how="left")
 
 
 def english_or_source(english: F.Column, source: F.Column, keep_blank_english: bool = False) -> F.Column:
@@ -51,14 +52,17 @@ def english_or_source(english: F.Column, source: F.Column, keep_blank_english: b
     return F.coalesce(en, source)
 
 
-def product_categories(products: DataFrame, translation: DataFrame, keep_blank_english: bool = False) -> DataFrame:
-    """One row per product row: product_id, category_name_pt, category_name_en.
+def product_categories(
+    products: DataFrame, translation: DataFrame, keep_blank_english: bool = False, scope: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per product row: the ``scope`` columns, product_id, category_name_pt, category_name_en.
 
     Joining the small translation to products first keeps the fact table to two
     joins (products, then orders) instead of three.
     """
-    joined = join_translation(products.select("product_id", "product_category_name"), translation)
+    joined = join_translation(products.select(*scope, "product_id", "product_category_name"), translation, scope)
     return joined.select(
+        *scope,
         "product_id",
         F.col("product_category_name").alias("category_name_pt"),
         english_or_source(

@@ -31,6 +31,7 @@ def pair_lines(
     keep_blanks: bool = False,
     categories: DataFrame | None = None,
     order_columns: tuple[str, ...] = (),
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every order line with each of its matches, before any line is dropped.
 
@@ -40,8 +41,10 @@ def pair_lines(
     already built product dimension (product_id, category_name_pt,
     category_name_en) used instead of products and translation.
     ``order_columns`` are further order columns carried along as text.
+    ``scope`` names columns of all four tables, such as a delivery, within which rows match.
     """
     lines = items.select(
+        *scope,
         "order_id",
         F.col("order_item_id").alias("order_item_text"),
         "product_id",
@@ -50,15 +53,15 @@ def pair_lines(
         F.col("freight_value").alias("freight_text"),
     )
     if categories is None:
-        categories = product_categories(products, translation, keep_blank_english=keep_blanks)
+        categories = product_categories(products, translation, keep_blank_english=keep_blanks, scope=scope)
     dim = categories.withColumn("product_found", F.lit(True))
-    paired = lines.join(dim, on="product_id", how="left")
+    paired = lines.join(dim, on=[*scope, "product_id"], how="left")
     if orders is not None:
         paired = paired.join(
             orders.select(
-                "order_id", "order_status", F.col("order_purchase_timestamp").alias("purchase_text"), *order_columns
+                *scope, "order_id", "order_status", F.col("order_purchase_timestamp").alias("purchase_text"), *order_columns
             ),
-            on="order_id",
+            on=[*scope, "order_id"],
             how="left",
         )
     else:
@@ -124,10 +127,11 @@ def sales_detail(
     translation: DataFrame | None,
     keep_blanks: bool = False,
     categories: DataFrame | None = None,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The 14-column cleaned sales detail, one row per surviving pairing."""
-    paired = pair_lines(items, orders, products, translation, keep_blanks=keep_blanks, categories=categories)
-    return with_line_measures(paired.where(survives(keep_blanks)))
+    """The 14-column cleaned sales detail, one row per surviving pairing, then the ``scope`` columns of ``pair_lines``."""
+    paired = pair_lines(items, orders, products, translation, keep_blanks=keep_blanks, categories=categories, scope=scope)
+    return with_line_measures(paired.where(survives(keep_blanks)), scope)
 
 
 def sales_detail_with_orders(

@@ -84,6 +84,9 @@ DATASET_FILES: dict[str, str] = {
     "product_category_name_translation.csv": "ods_product_category_translation",
 }
 
+# Raw tables whose text holds line breaks, so their CSV files need multi-line parsing.
+MULTI_LINE_TABLES: tuple[str, ...] = ("ods_order_reviews",)
+
 REQUIRED_DATASET_FILES: tuple[str, ...] = tuple(sorted(DATASET_FILES))
 
 

@@ -1,4 +1,4 @@
-"""Readers of the raw tables as they are delivered: one Parquet table per export.
+"""Readers of the raw tables: one Parquet table per export, or the unpacked CSV exports themselves.
 
 Each reader applies the all-text schema, so the scan reads only the declared
 columns and Catalyst prunes further to what the plan uses; filters later in the
@@ -7,9 +7,12 @@ plan are pushed into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmix.schemas import text_schema
+from salesmix.schemas import DATASET_FILES, MULTI_LINE_TABLES, RAW_COLUMNS, text_schema
+
+_EXPORT_NAMES = {table: name for name, table in DATASET_FILES.items()}
 
 
 def table_path(tables_dir: str, table: str) -> str:
@@ -26,8 +29,20 @@ def read_raw(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
     The text schema is imposed at the scan, which skips schema inference (a
     footer read per file on the driver) and reads only the export's columns.
+    A folder without the Parquet table is read as unpacked CSV exports.
     """
-    return spark.read.schema(text_schema(table)).parquet(table_path(tables_dir, table))
+    try:
+        return spark.read.schema(text_schema(table)).parquet(table_path(tables_dir, table))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_export_file(spark, f"{tables_dir.rstrip('/')}/{_EXPORT_NAMES[table]}", table)
+
+
+def read_export_file(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A CSV export with its columns found by name; quotes are doubled and empty fields are NULL."""
+    options = {"header": True, "escape": '"', "multiLine": table in MULTI_LINE_TABLES}
+    return spark.read.options(**options).csv(path).select(*RAW_COLUMNS[table])
 
 
 class RawTables:
