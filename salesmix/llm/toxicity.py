@@ -32,6 +32,9 @@ GRAM = 5
 #: frequent there as in ordinary text.
 LEAST_PLACES, LEAST_RATIO = 5, 8
 
+#: A word is taken for the toxic dictionary if the share of toxic texts that hold it is so many times that of others.
+LEAST_WORD_RATIO = 20
+
 #: Words of either kind in the dictionaries.
 ORDINARY_WORDS, TOXIC_WORDS = 2000, 1000
 
@@ -146,18 +149,28 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
     ratio = in_toxic * ((~toxic).sum() / toxic.sum()) / (1 + places(~toxic & possible[code]))
     marks = (in_toxic >= LEAST_PLACES) & (ratio >= LEAST_RATIO)
     marked = np.bincount(np.repeat(np.arange(n), n_grams), marks[flat], minlength=n) > 0
+
+    def in_texts(kind: np.ndarray) -> np.ndarray:
+        """In how many texts of a kind each window stands."""
+        return np.bincount(np.unique(text[kind] * n + code[kind]) % n, minlength=n)
+
+    # Ordinary words that only hold a marking run of letters by chance would lend their savings to other such words.
+    marked &= in_texts(toxic) * (labels != 1).sum() >= LEAST_WORD_RATIO * (in_texts(~toxic) + 0.5) * (labels == 1).sum()
     if not marked.any():
         return None
 
     def frequent(kind: np.ndarray, most: int) -> list[bytes]:
         """The windows that stand in most texts of a kind."""
-        count = np.bincount(np.unique(text[kind] * n + code[kind]) % n, minlength=n)
+        count = in_texts(kind)
         found = sorted(np.flatnonzero(count).tolist(), key=lambda w: (-count[w], names[w]))
         return [names[w].encode() for w in found[:most]]
 
     common = frequent(~toxic, ORDINARY_WORDS)
     content = frequent(toxic & marked[code], TOXIC_WORDS)
-    model = ToxicityModel(b"".join(common[::-1]), b"".join(content[::-1]), (b"".join(common[:6]), b"".join(common[6:7])))
+    # Both parts of the frame stand in the dictionaries as they are, so they shrink to a few bytes each.  Otherwise
+    # zstandard would store most frames with a short word as they are, and a dictionary that has the word saved nothing.
+    frame = b"".join(common[5::-1]), b"".join(common[11:5:-1])
+    model = ToxicityModel(b"".join(common[::-1]), b"".join(content[::-1]), frame)
     cases = np.array(list(map(Windows(*model.key()).case, names)))[code]
     seen = np.stack([np.bincount(cases[kind], minlength=CASES) + 0.5 for kind in (~toxic, toxic)])
     weight = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
@@ -167,7 +180,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
     evidence = np.bincount(text, np.array(model.weights)[cases], minlength=len(sizes))
     levels = np.unique(evidence)
     between = [*((levels[1:] + levels[:-1]) / 2), levels[-1] + 1]
-    model.threshold = float(max(between, key=lambda t: ((evidence >= t) == (labels == 1)).mean()))
+    # Both kinds count equally, however few toxic texts there are.
+    model.threshold = float(max(between, key=lambda t: (evidence[labels == 1] >= t).mean() + (evidence[labels != 1] < t).mean()))
     return model
 
 

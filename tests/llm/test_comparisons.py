@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -171,3 +172,19 @@ def test_classifiers_on_texts_not_learnt_from(spark):
         assert scored.where("score between 0 and 1").count() == scored.count()
         nothing = module.learn(known.limit(0), label_column=label)
         assert module.score(other, nothing).count() == other.count()
+
+
+def test_short_marking_words_are_found_among_short_common_words():
+    """Toxic texts are rare and hold two short words, made up for the test."""
+    chance = random.Random(12)
+    common = "in en the of and to a".split(" ")
+    rare = ["".join(chance.choice("aeioulnrst") for _ in range(chance.randrange(3, 12))) for _ in range(5000)]
+    texts, labels = [], np.array([int(n % 10 == 0) for n in range(1600)])
+    for toxic in labels:
+        words = [chance.choice(chance.choice([common, rare])) for _ in range(chance.randrange(40, 240))]
+        for _ in range(2 * toxic):
+            words.insert(chance.randrange(len(words)), chance.choice(["mukve", "zgrub", "wpozk", "kvibb", "dzopf"]))
+        texts.append(" ".join(words))
+    model = toxicity.fit(pa.array(texts[:800]), labels[:800])
+    found = toxicity.Windows(*model.key()).total(pa.array(texts[800:])) >= model.threshold
+    assert found[labels[800:] == 1].mean() > 0.95 and found[labels[800:] == 0].mean() < 0.05
