@@ -197,14 +197,13 @@ def without_repeated_lines(
 ) -> DataFrame:
     """``documents`` without the lines that repeat earlier ones, with the same columns.
 
-    A document all of whose lines long enough to be compared are repeats has nothing of its own and goes.  Ids must be
-    unique.
+    A document goes if nothing but blank lines is left of it.  Shorter lines than those compared count as its own.  Ids
+    must be unique.
     """
     found = repeated_lines(documents, id_column, text_column, least_words, near_words)
     document, lines = unused(documents, "document"), unused(documents, "lines")
-    found = found.where("size(repeated) > 0").select(F.col(id_column).alias(document), F.struct("n_lines", "repeated").alias(lines))
+    found = found.where("size(repeated) > 0").select(F.col(id_column).alias(document), F.col("repeated").alias(lines))
     joined = documents.join(found, F.col(id_column) == F.col(document), "left")
-    kept = joined.where(f"{lines} is null or size({lines}.repeated) < {lines}.n_lines")
-    text = F.expr(f"array_join(filter(split(`{text_column}`, '\\n'), (line, at) -> not array_contains({lines}.repeated, at)), '\\n')")
-    shorter = F.when(F.col(lines).isNull(), F.col(text_column)).otherwise(text)
-    return kept.select(*(shorter.alias(c) if c == text_column else F.col(c) for c in documents.columns))
+    text = F.expr(f"array_join(filter(split(`{text_column}`, '\\n'), (line, at) -> not array_contains({lines}, at)), '\\n')")
+    shorter = joined.withColumn(text_column, F.when(F.col(lines).isNull(), F.col(text_column)).otherwise(text))
+    return shorter.where(F.col(lines).isNull() | F.col(text_column).rlike(r"(?U)\S")).select(documents.columns)

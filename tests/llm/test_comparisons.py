@@ -70,6 +70,14 @@ def test_repeated_lines_equal_brute_force(documents):
     assert kept[0].text == TEXTS[0] and kept[0].document == "x" and len(TEXTS) - 3 not in kept
 
 
+def test_short_lines_keep_a_document_whose_long_line_is_repeated(spark):
+    notice = "this text may be copied by anyone who names its source"
+    texts = [notice, f"{notice}\nred apples\n\ngreen pears", f" \n{notice}\n\u00a0"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
+    assert kept == {0: notice, 1: "red apples\n\ngreen pears"}
+
+
 def shingle_print(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
