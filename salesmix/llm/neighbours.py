@@ -5,12 +5,14 @@ tend to be close.  Several orders, each with other directions and another shift,
 tears apart.  Every order is cut to windows of equally many vectors; a query is compared, on the original vectors, with
 all vectors of its own window and of the two beside it, and the nearest of all orders are merged.
 
-The work for a query doesn't depend on the number of vectors.  How many true neighbours are found depends on the data:
-widen the window or add orders where it is too few.
+A window holds a fixed share of the vectors.  A window of a fixed size would find ever fewer of the true neighbours as a
+table grows, down to less than half of them among a million vectors without a strong direction.  So the work for a
+query grows with the number of vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,23 @@ from salesmix.llm.storage import stored
 from salesmix.llm.vectors import in_blocks, matrix, ranked, sample, usable, without_copies
 
 
+#: Vectors that one task compares at once, at most; a larger window is cut to several blocks.
+LARGEST_BLOCK = 65_536
+
+#: Queries compared with a block at once.
+TOGETHER = 32
+
+
+def blocks_beside(total: int, window: int, share: float) -> tuple[int, int]:
+    """The size of blocks for ``total`` vectors, and how many on each side of its own a query is compared with.
+
+    Together they hold three windows of ``share`` of all vectors, or of ``window`` vectors where that is more.
+    """
+    wanted = 3 * max(window, math.ceil(share * total))
+    beside = max(1, math.ceil((wanted / LARGEST_BLOCK - 1) / 2))
+    return math.ceil(wanted / (2 * beside + 1)), beside
+
+
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place on a Hilbert curve of each row of cell numbers (below 2**bits, bits x columns below 64).
 
@@ -60,14 +79,14 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 def nearest(
     vectors: DataFrame, queries: str, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding",
-    orders: int = 8, window: int = 4096, directions: int = 6, bits: int = 8,
+    orders: int = 8, window: int = 4096, share: float = 0.05, directions: int = 6, bits: int = 8,
 ) -> DataFrame:
     """The ``k`` nearest vectors found for every row that the SQL condition ``queries`` (on ``id``) selects.
 
     Nearness is Euclidean distance in double precision; ties go to the smaller id, and a query is no neighbour of its
     own.  Returns query_id, rank (from 1), vec_id and score (the distance).  Zero vectors, missing ones, those with
     missing or non-finite components and those of an uncommon length take no part.  Directions and scales are fitted
-    on a bounded sample; every vector is indexed.
+    on a bounded sample; every vector is indexed.  A window holds ``share`` of the vectors, and at least ``window``.
     """
     rows = usable(vectors, id_column, vector_column).where("exists(vector, x -> x != 0)")
     distinct = stored(without_copies(rows, k + 1), "distinct-vectors")
@@ -94,8 +113,9 @@ def nearest(
     asked_for = distinct.join(asked.select("vector").distinct().withColumn("asked", F.lit(True)), "vector", "left")
     indexed = asked_for.select("id", "copies", "vector", F.coalesce("asked", F.lit(False)).alias("asked"))
     keyed = indexed.mapInArrow(place, "number long, key long, id long, copies array<long>, vector array<double>, asked boolean")
-    blocks, _ = in_blocks(keyed, ["number", "key", "id"], window)
-    near = F.explode(F.array(*[F.col("block") + step for step in (-1, 0, 1)])).alias("block")
+    size, beside = blocks_beside(distinct.count(), window, share)
+    blocks, _ = in_blocks(keyed, ["number", "key", "id"], size)
+    near = F.explode(F.sequence(F.col("block") - beside, F.col("block") + beside)).alias("block")
     seekers = blocks.where("asked").select(near, F.col("id").alias("query"), F.col("vector").alias("target"))
 
     def search(candidates: pa.Table, seekers: pa.Table) -> pa.Table:
@@ -105,12 +125,14 @@ def nearest(
             candidates = candidates.take(pa.array(np.unique(candidates.column("id").to_numpy(), return_index=True)[1]))
             data, ids = matrix(candidates.column("vector")), candidates.column("id").to_numpy()
             lengths = (data**2).sum(axis=1)
-            for query, target in zip(seekers.column("query").to_numpy(), matrix(seekers.column("target")), strict=True):
-                rough = lengths - 2 * (data @ target)
-                few = np.argpartition(rough, 2 * k)[:2 * k + 1] if len(rough) > 2 * k + 1 else np.arange(len(rough))
-                distance = np.sqrt(((data[few] - target) ** 2).sum(axis=1))
-                best = np.lexsort((ids[few], distance))[:k + 1]
-                out.append((np.full(len(best), query), few[best], distance[best]))
+            queries, targets = seekers.column("query").to_numpy(), matrix(seekers.column("target"))
+            for at in range(0, len(queries), TOGETHER):
+                some = targets[at:at + TOGETHER]
+                for query, target, rough in zip(queries[at:at + TOGETHER], some, lengths - 2 * (some @ data.T), strict=True):
+                    few = np.argpartition(rough, 2 * k)[:2 * k + 1] if len(rough) > 2 * k + 1 else np.arange(len(rough))
+                    distance = np.sqrt(((data[few] - target) ** 2).sum(axis=1))
+                    best = np.lexsort((ids[few], distance))[:k + 1]
+                    out.append((np.full(len(best), query), few[best], distance[best]))
         query, at, score = (np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         chosen = candidates.select(["id", "copies"]).take(pa.array(at))
         return pa.table({"query": query, "id": chosen.column("id"), "copies": chosen.column("copies"), "score": score})

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -143,6 +144,23 @@ def test_nearest_vectors_with_copies_and_odd_rows(vectors):
         assert [i for i, _ in near] == order and np.allclose([s for _, s in near], distance[order])
 
 
+def test_most_neighbours_are_found_in_a_table_much_larger_than_the_window(spark, scratch):
+    data = np.random.default_rng(4).normal(size=(10_000, 64))
+    pq.write_table(pa.table({"vec_id": np.arange(len(data)), "embedding": data.tolist()}), scratch / "vectors.parquet")
+    found = results(neighbours.nearest(spark.read.parquet(str(scratch / "vectors.parquet")), "id % 100 = 0", window=64))
+    right = 0
+    for query, near in found.items():
+        distance = ((data - data[query]) ** 2).sum(axis=1)
+        right += len({i for i, _ in near} & set(np.argsort(distance)[1:11].tolist()))
+    assert len(found) == 100 and right >= 0.85 * 1000
+
+
+def test_windows_hold_a_share_of_the_vectors_in_blocks_of_bounded_size():
+    for total in (10, 100_000, 1_000_000, 50_000_000):
+        size, beside = neighbours.blocks_beside(total, 4096, 0.05)
+        assert size <= neighbours.LARGEST_BLOCK and size * (2 * beside + 1) >= 0.15 * total
+
+
 def test_highest_products_equal_brute_force(vectors):
     data, table = vectors
     found = results(inner_products.top_products(table, "id % 10 = 0", k=4, block=64))
