@@ -1,6 +1,6 @@
 """One job per operator of this package, over a folder of tables.
 
-Each takes a session and the folder that holds ``documents.parquet``, ``labels.parquet`` and ``embeddings.parquet``.
+Each takes a session and the folder that holds ``documents.parquet``, ``labels.parquet``, ``benchmark.parquet`` and ``embeddings.parquet``.
 Tokenizer files are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmix.llm import byte_bpe, inner_products, line_dedup, neighbours, packing, quality, simhash, token_files, token_rollup, toxicity
+from salesmix.llm import (
+    byte_bpe, inner_products, lexical, line_dedup, mixing, neighbours, packing, quality, repetition, simhash, token_files, token_rollup,
+    toxicity,
+)
 from salesmix.llm.tokens import definition_text
 from salesmix.session import new_work_dir
 
@@ -114,3 +117,24 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = token_rollup.token_counts(_table(spark, tables_dir, "documents"), definition_text(None, WORD_BPE), WORD_BPE)
     rollup.commit("documents", counts)
     return rollup.totals()
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words a mix takes of it in which sources weigh 5, 2 and 1 in turn."""
+    return mixing.mix(_table(spark, tables_dir, "documents"))
+
+
+def matching_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best, to find where its text or vocabulary turns up."""
+    return lexical.ranked_search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def run_summary(documents: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the longest one, and checksums of all runs and of the collapsed text."""
+    found = repetition.periodic_runs(documents)
+    lines = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest_run.start", "longest_run.length", "longest_run.period",
+        F.expr("1000 * longest_run.length div longest_run.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
