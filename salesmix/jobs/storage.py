@@ -1,12 +1,13 @@
 """Jobs that store results: detail files, exports, catalog tables and landed deliveries.
 
-Each job writes under a fresh folder inside the session's checkpoint folder
-(the cluster's shared storage) and returns what it stored, read back.
+Each job has a place of its own for each folder of tables, inside the session's
+checkpoint folder (the cluster's shared storage).  Running it again replaces what
+it stored there.  It returns what it stored, read back.
 """
 
 from __future__ import annotations
 
-import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from salesmix.plans import landing, refresh, warehouse
 from salesmix.plans import detail as detail_plan
 from salesmix.plans import report as report_plan
 from salesmix.schemas import RAW_TABLES
-from salesmix.session import new_work_dir
+from salesmix.session import stable_dir
 from salesmix.sources import archives as archive_source
 from salesmix.sources import catalog, files, report_csv
 from salesmix.sources.raw import RawTables, read_table, table_path
@@ -30,13 +31,15 @@ def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_plan.category_share_report(report_plan.category_summary(_detail(spark, tables_dir)))
 
 
-def _database(purpose: str) -> str:
-    return f"salesmix_{purpose}_{uuid.uuid4().hex[:12]}"
+def _database(spark: SparkSession, purpose: str, tables_dir: str) -> tuple[str, str]:
+    """Name and location of the database that holds a job's tables as long as the application runs."""
+    name = f"salesmix_{purpose}_{zlib.crc32(tables_dir.encode()):08x}"
+    return name, f"{stable_dir(spark, purpose, tables_dir)}/{spark.sparkContext.applicationId}"
 
 
 def clean_sales_detail(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Build the sales detail from the raw tables, write it out and return it read back."""
-    path = new_work_dir(spark, "detail")
+    path = stable_dir(spark, f"clean-detail-{fmt}", tables_dir)
     files.write_detail(_detail(spark, tables_dir), path, fmt)
     return files.read_detail(spark, path, fmt)
 
@@ -44,7 +47,7 @@ def clean_sales_detail(spark: SparkSession, tables_dir: str, fmt: str = "parquet
 def detail_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the detail and the lines it drops side by side; return the dropped lines read back."""
     raw = RawTables(spark, tables_dir)
-    work = new_work_dir(spark, "detail")
+    work = stable_dir(spark, "quarantine", tables_dir)
     detail_plan.write_detail_and_quarantine(
         raw.items, raw.orders, raw.products, raw.translation, f"{work}/sales_detail", f"{work}/detail_quarantine"
     )
@@ -53,22 +56,22 @@ def detail_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail written as Parquet (in parallel, replacing the path) and read back."""
-    path = new_work_dir(spark, "detail-parquet")
+    path = stable_dir(spark, "detail-parquet", tables_dir)
     files.write_detail(_detail(spark, tables_dir), path, "parquet")
     return files.read_detail(spark, path, "parquet")
 
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail written as CSV with a header (replacing the path) and read back."""
-    path = new_work_dir(spark, "detail-csv")
+    path = stable_dir(spark, "detail-csv", tables_dir)
     files.write_detail(_detail(spark, tables_dir), path, "csv")
     return files.read_detail(spark, path, "csv")
 
 
 def materialize_orc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category summary stored as a managed ORC table and read back by name."""
-    database = _database("layers")
-    catalog.create_database(spark, database, new_work_dir(spark, "database"))
+    database, location = _database(spark, "layers", tables_dir)
+    catalog.create_database(spark, database, location)
     summary = report_plan.category_summary(_detail(spark, tables_dir))
     return catalog.materialize(summary, f"{database}.dws_category_sales_summary", "orc")
 
@@ -76,25 +79,20 @@ def materialize_orc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_warehouse_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the raw tables in place and rebuild detail, summary and report in order."""
     locations = {t: table_path(tables_dir, t) for t in RAW_TABLES}
-    return warehouse.rebuild_layers(
-        spark,
-        _database("warehouse"),
-        locations,
-        raw_format="parquet",
-        database_location=new_work_dir(spark, "database"),
-    )
+    database, location = _database(spark, "warehouse", tables_dir)
+    return warehouse.rebuild_layers(spark, database, locations, raw_format="parquet", database_location=location)
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the share report to one CSV file with a byte-order mark; return the file's rows."""
-    path = new_work_dir(spark, "export")
+    path = stable_dir(spark, "export", tables_dir)
     report_csv.export_report_csv(_report(spark, tables_dir), path)
     return report_csv.read_export(spark, path)
 
 
 def load_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the share report, then load the file as the dashboard does."""
-    path = new_work_dir(spark, "export")
+    path = stable_dir(spark, "loaded-export", tables_dir)
     report_csv.export_report_csv(_report(spark, tables_dir), path)
     return report_csv.load_report_csv(spark, path)
 
@@ -115,10 +113,10 @@ def dataset_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Required dataset files each delivered archive lacks."""
+    """Required dataset files each delivered archive lacks, in sorted order."""
     archives = _archives(spark, tables_dir)
     present = deliveries.dataset_file_names(archive_source.archive_members(archives))
-    return deliveries.missing_datasets(archives, present)
+    return deliveries.missing_datasets(archives, present).orderBy("delivery_id", "missing_file")
 
 
 def skip_ingested(spark: SparkSession, tables_dir: str, overwrite: bool = False) -> DataFrame:
@@ -134,13 +132,12 @@ def ingest_delivery_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land new datasets of complete archives into per-table directories; report each file."""
-    base = new_work_dir(spark, "landing")
+    base = stable_dir(spark, "landing", tables_dir)
     return landing.land_deliveries(_archives(spark, tables_dir), _landed(spark, tables_dir), base)
 
 
 def refresh_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the delivered exports as raw tables and rebuild the layers; return each delivery's share report."""
-    return refresh.refresh_from_deliveries(
-        spark, read_table(spark, tables_dir, "export_archives"), _database("deliveries"),
-        database_location=new_work_dir(spark, "database"),
-    )
+    database, location = _database(spark, "deliveries", tables_dir)
+    archives = read_table(spark, tables_dir, "export_archives")
+    return refresh.refresh_from_deliveries(spark, archives, database, database_location=location)

@@ -2,20 +2,20 @@
 
 An archive lands only when it is complete (holds every required dataset).
 Files already landed are skipped unless overwriting.  Each dataset's records
-are written under ``<base>/<table>/delivery_id=<id>/`` as CSV text (header
-first), and a rerun replaces only the deliveries it lands again, through
-dynamic partition overwrite, so other deliveries' content stays.
+are written as Parquet under ``<base>/table_name=<table>/delivery_id=<id>/``,
+each with its file's header, so any number of tasks can write and read a file
+and quoted line breaks don't matter.  A rerun replaces only the deliveries it
+lands again, through dynamic partition overwrite; others' content stays.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmix.operators.deliveries import dataset_file_names
 from salesmix.schemas import DATASET_FILES
-from salesmix.session import ensure_checkpoint_dir
+from salesmix.session import ensure_checkpoint_dir, new_work_dir
 from salesmix.sources.archives import archive_members, archive_records
 
 
@@ -66,25 +66,37 @@ def landing_plan(
     )
 
 
-def write_records(records: DataFrame, base_dir: str) -> None:
-    """Write each (table, delivery) group of records as CSV text, header first.
+RECORDS = "delivery_id string, file_name string, table_name string, member_no int, record_no long, record string, header string"
 
-    Where a delivery holds a file in several members, only the first one's header is written.
-    Rewrites only the (table, delivery) folders being written (dynamic
-    partition overwrite), so other deliveries' landed files stay.
+
+def write_records(archives: DataFrame, to_load: DataFrame, base_dir: str) -> DataFrame:
+    """Unpack and land the files ``to_load`` names; returns the number of data records of each: delivery_id, file_name, records.
+
+    Archives are unpacked once, to a folder of their own, from which the records are put in their places and counted.
+    Spark spreads a large file over several tasks.  A file without records leaves one empty row, so that it too
+    replaces what was landed before.
     """
-    group = ["table_name", "delivery_id"]
-    first = records.groupBy(*group).agg(F.min("member_no").alias("first_member"))
+    spark = archives.sparkSession
+    wanted = archives.join(to_load.select("delivery_id").distinct(), on="delivery_id", how="left_semi")
+    unpacked = to_load.join(archive_records(wanted, with_header=True).drop("member_path"), on=["delivery_id", "file_name"], how="left")
+    path = new_work_dir(spark, "landing-records")
+    unpacked.select("delivery_id", "file_name", "table_name", "member_no", "record_no", "record", "header").write.parquet(path)
+    records = spark.read.schema(RECORDS).parquet(path)
     (
-        records.join(first, group)
-        .where((F.col("record_no") > 0) | (F.col("member_no") == F.col("first_member")))
-        .repartition(*group)
-        .sortWithinPartitions(*group, "member_no", "record_no")
-        .select("table_name", "delivery_id", "record")
+        records.drop("file_name").hint("rebalance", "table_name", "delivery_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("table_name", "delivery_id")
-        .text(base_dir)
+        .parquet(base_dir)
+    )
+    return records.groupBy("delivery_id", "file_name").agg(F.count_if(F.col("record_no") > 0).alias("records"))
+
+
+def landed_records(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """The data records landed for a table: delivery_id, member_no, record_no, record and its file's header."""
+    landed = spark.read.schema(RECORDS.replace(" file_name string,", "")).parquet(base_dir)
+    return landed.where((F.col("table_name") == table) & (F.col("record_no") > 0)).select(
+        "delivery_id", "member_no", "record_no", "record", "header"
     )
 
 
@@ -106,8 +118,7 @@ def land_deliveries(
     ('landed', 'already_landed' or 'missing_source' when the archive lacks a
     required file, in which case nothing of it lands) and the number of data
     records landed.  The plan (a few rows per archive) and the result are
-    stored reliably in the checkpoint folder; the unpacked records are kept
-    only for the write and the counts.  With ``strict``, any archive lacking a
+    stored reliably in the checkpoint folder.  With ``strict``, any archive lacking a
     required file fails the run before anything is written, with the
     number of such archives and the missing files of the first 20.
     """
@@ -125,27 +136,12 @@ def land_deliveries(
             listed = "; ".join(f"{r.delivery_id}: {', '.join(r.files)}" for r in missing)
             raise MissingSourceError(f"{incomplete.count()} archives lack required files, first {listed}")
     to_load = plan.where(F.col("status") == "landed").select("delivery_id", "file_name", "table_name")
-    wanted = archives.join(to_load.select("delivery_id").distinct(), on="delivery_id", how="left_semi")
-    records = (
-        archive_records(wanted)
-        .join(to_load, on=["delivery_id", "file_name"], how="inner")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        write_records(records, base_dir)
-        counts = (
-            records.where(F.col("record_no") >= 1)
-            .groupBy("delivery_id", "file_name")
-            .agg(F.count(F.lit(1)).alias("records"))
+    counts = write_records(archives, to_load, base_dir)
+    return (
+        plan.join(counts, on=["delivery_id", "file_name"], how="left")
+        .select(
+            "delivery_id", "file_name", "table_name", "status",
+            F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
         )
-        result = (
-            plan.join(counts, on=["delivery_id", "file_name"], how="left")
-            .select(
-                "delivery_id", "file_name", "table_name", "status",
-                F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
-            )
-            .checkpoint(eager=True)
-        )
-    finally:
-        records.unpersist()
-    return result
+        .checkpoint(eager=True)
+    )

@@ -8,8 +8,10 @@ Only a local-mode session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder for one run's stored output."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/salesmix-{purpose}-{uuid.uuid4().hex}"
+
+
+def stable_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder that holds what a job last stored for the tables of the folder ``source``."""
+    name = re.sub(r"\W+", "-", source.rstrip("/").rsplit("/", 1)[-1])
+    return f"{checkpoint_root(spark).rstrip('/')}/salesmix-{purpose}-{name}-{zlib.crc32(source.encode()):08x}"

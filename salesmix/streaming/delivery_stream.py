@@ -13,7 +13,6 @@ and nothing else:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmix.plans.landing import landing_plan, write_records
 from salesmix.schemas import DATASET_FILES
-from salesmix.sources.archives import archive_members, archive_records
+from salesmix.session import ensure_checkpoint_dir
+from salesmix.sources.archives import archive_members
 
 # The archive columns the stream reads (the scan prunes the rest).
 ARCHIVE_SCHEMA = T.StructType([
@@ -53,6 +53,12 @@ def landed_so_far(spark: SparkSession, state_path: str, before_batch: int) -> Da
     return landed.where(F.col("batch_id") < before_batch)
 
 
+def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write what a batch records to its own partition, replacing what an interrupted run of it left."""
+    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 def start_landing_stream(
     archives: DataFrame,
     initially_landed: DataFrame,
@@ -63,6 +69,7 @@ def start_landing_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Validate and land each micro-batch of archives."""
+    ensure_checkpoint_dir(archives.sparkSession)
     state = state_path.rstrip("/")
     initial = initially_landed.select("delivery_id", "file_name")
 
@@ -70,40 +77,13 @@ def start_landing_stream(
         spark = batch.sparkSession
         batch = batch.select("delivery_id", "content")
         already = initial.unionByName(landed_so_far(spark, state, batch_id).select("delivery_id", "file_name"))
-        plan = landing_plan(batch, archive_members(batch), already, datasets).persist()
-        try:
-            (
-                plan.where(~F.col("present"))
-                .groupBy("delivery_id")
-                .agg(F.array_sort(F.collect_list("file_name")).alias("missing_files"))
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(f"{state}/incomplete")
-            )
-            to_load = plan.where(F.col("status") == "landed").select("delivery_id", "file_name", "table_name")
-            wanted = batch.join(to_load.select("delivery_id").distinct(), on="delivery_id", how="left_semi")
-            records = (
-                archive_records(wanted)
-                .join(to_load, on=["delivery_id", "file_name"], how="inner")
-                .persist(StorageLevel.MEMORY_AND_DISK)  # unpacked once for the write and the counts
-            )
-            try:
-                write_records(records, landing_path)
-                counts = records.where(F.col("record_no") >= 1).groupBy("delivery_id", "file_name").agg(
-                    F.count(F.lit(1)).alias("records")
-                )
-                (
-                    to_load.join(counts, on=["delivery_id", "file_name"], how="left")
-                    .select("delivery_id", "file_name",
-                            F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
-                    .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id").parquet(f"{state}/landed")
-                )
-            finally:
-                records.unpersist()
-        finally:
-            plan.unpersist()
+        plan = landing_plan(batch, archive_members(batch), already, datasets).checkpoint()
+        _write_batch(
+            plan.where(~F.col("present")).groupBy("delivery_id").agg(F.array_sort(F.collect_list("file_name")).alias("missing_files")),
+            batch_id, f"{state}/incomplete",
+        )
+        to_load = plan.where(F.col("status") == "landed").select("delivery_id", "file_name", "table_name")
+        _write_batch(write_records(batch, to_load, landing_path), batch_id, f"{state}/landed")
 
     writer = archives.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -9,12 +9,14 @@ import warnings
 import zipfile
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from salesmix.operators import deliveries
-from salesmix.plans.landing import land_deliveries
+from salesmix.plans.landing import land_deliveries, landed_records
 from salesmix.schemas import REQUIRED_DATASET_FILES
-from salesmix.sources.archives import archive_members, archive_records, split_chunks, split_records
+from salesmix.sources import archives as source
+from salesmix.sources.archives import archive_files, archive_members, archive_records, split_chunks, split_records
 
 # Made-up member text: BOM, CRLF, a quoted field with a line break and doubled quotes.
 TRICKY = '﻿id,name,value,note\r\n01001,item 0,5,"say ""hi"",\r\nthere"\r\n2,item 1,,plain\r\n'
@@ -98,12 +100,72 @@ def test_landing_lands_complete_archives_once(spark, scratch):
     assert report[("d1", "geolocation_dataset.csv")][0] == "already_landed"
     assert report[("d2", "sellers_dataset.csv")][0] == "missing_source"
     assert all(v[0] == "missing_source" for k, v in report.items() if k[0] == "d2")
-    written = Path(base) / "table_name=ods_orders" / "delivery_id=d1"
-    text = "".join(p.read_text(encoding="utf-8") for p in sorted(written.glob("part-*")))
-    assert text.startswith("id,name,value,note\n")
+    orders = landed_records(spark, base, "ods_orders").orderBy("record_no").collect()
+    assert [(r.delivery_id, r.header, r.record) for r in orders] == [
+        ("d1", "id,name,value,note", '01001,item 0,5,"say ""hi"",\r\nthere"'), ("d1", "id,name,value,note", "2,item 1,,plain"),
+    ]
     assert not (Path(base) / "table_name=ods_geolocation").exists()
 
 
+def test_landing_again_replaces_a_file_even_by_an_empty_one(spark, scratch):
+    nothing = spark.createDataFrame([], "delivery_id string, file_name string, landed_at timestamp")
+    base = str(scratch / "raw")
+    # Made-up exports of two deliveries, of which the first is sent again with other and with no customers.
+    for customers, expected in (("id\n1\n2\n", ["1", "2"]), ("key\n3\n", ["3"]), ("", [])):
+        members = {name: "id\n9\n" for name in REQUIRED_DATASET_FILES} | {"customers_dataset.csv": customers}
+        archives = spark.createDataFrame([("d1", bytearray(_zip(members)))], "delivery_id string, content binary")
+        land_deliveries(archives, nothing, base, overwrite=True)
+        rows = landed_records(spark, base, "ods_customers").where("delivery_id = 'd1'").orderBy("record_no").collect()
+        assert [r.record for r in rows] == expected and {r.header for r in rows} <= {"id", "key"}
+        other = archives.withColumn("delivery_id", F.lit("d2"))
+        assert land_deliveries(other, nothing, base).agg(F.sum("records")).first()[0] == 8 + len(expected)
+    assert landed_records(spark, base, "ods_orders").count() == 2
+
+
+def test_a_large_file_lands_through_several_tasks(spark, scratch):
+    # A made-up export with one long file.
+    lines = "".join(f'{n},"{n * n}\n{n}"\n' for n in range(60_000))
+    members = {name: "id\n" for name in REQUIRED_DATASET_FILES} | {"orders_dataset.csv": "id,text\n" + lines}
+    archives = spark.createDataFrame([("d1", bytearray(_zip(members)))], "delivery_id string, content binary")
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes", "parquet.block.size")
+    for size in sizes:
+        spark.conf.set(size, 200_000)
+    try:
+        nothing = spark.createDataFrame([], "delivery_id string, file_name string, landed_at timestamp")
+        land_deliveries(archives, nothing, str(scratch / "raw"))
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert len(list((scratch / "raw" / "table_name=ods_orders" / "delivery_id=d1").glob("part-*"))) > 1
+    landed = landed_records(spark, str(scratch / "raw"), "ods_orders").orderBy("record_no").collect()
+    assert [r.record for r in landed] == [f'{n},"{n * n}\n{n}"' for n in range(60_000)]
+
+
+def test_archives_in_a_folder_are_read_in_parts(spark, scratch):
+    # Made-up archives, one of them with a large member that nobody asks for.
+    rows = _archives(spark).collect()
+    for row in rows:
+        (scratch / f"{row.delivery_id} é+.zip").write_bytes(row.content)
+    (scratch / "notes.txt").write_text("no archive")
+    files = archive_files(spark, str(scratch))
+    assert sorted((r.delivery_id, r.archive_name) for r in files.collect()) == [("d1 é+", "d1 é+.zip"), ("d2 é+", "d2 é+.zip")]
+    columns = ["member_path", "file_name", "record_no", "record", "member_no"]
+    by_place, by_content = archive_records(files), archive_records(_archives(spark))
+    assert sorted(map(tuple, by_place.select(columns).collect())) == sorted(map(tuple, by_content.select(columns).collect()))
+    assert archive_members(files).count() == archive_members(_archives(spark)).count()
+
+    large = scratch / "large.zip"
+    with zipfile.ZipFile(large, "w") as archive:
+        archive.writestr("a.csv", "id\n1\n")
+        archive.writestr("filler.bin", b"x" * 50_000_000)
+        archive.writestr("b.csv", "id\n2\n")
+    tracemalloc.start()
+    (places,) = source._place_batches([pd.DataFrame({"delivery_id": ["d"], "path": [large.as_uri()]})])
+    records = [list(split_chunks(source._member_chunks(path, number))) for number, path in zip(places["member_no"], places["path"], strict=True)]
+    assert records == [["id", "1"], ["id", "2"]] and tracemalloc.get_traced_memory()[1] < 10_000_000
+    tracemalloc.stop()
+
+
 def test_strict_landing_fails_on_missing_source(spark, scratch):
     import pytest
 
@@ -125,7 +187,7 @@ def _zipped(members, kind=zipfile.ZIP_DEFLATED):
     return out.getvalue()
 
 
-def test_members_of_one_path_or_name_all_land_under_one_header(spark, scratch):
+def test_members_of_one_path_or_name_all_land(spark, scratch):
     # Made-up exports: the order file comes three times, twice under one path.
     lines = [("a/orders_dataset.csv", "id,name\n1,x\n"), ("a/orders_dataset.csv", "id,name\n2,y\n"), ("b/orders_dataset.csv", "id,name\n3,z\n")]
     others = [(name, "id\n") for name in REQUIRED_DATASET_FILES if name != "orders_dataset.csv"]
@@ -135,8 +197,9 @@ def test_members_of_one_path_or_name_all_land_under_one_header(spark, scratch):
         assert sorted(r.record for r in records.collect()) == ["1,x", "2,y", "3,z"]
     landed = spark.createDataFrame([], "delivery_id string, file_name string, landed_at timestamp")
     report = {r.file_name: r.records for r in land_deliveries(archives, landed, str(scratch / "raw")).collect()}
-    written = (scratch / "raw" / "table_name=ods_orders" / "delivery_id=d1").glob("part-*")
-    assert "".join(p.read_text() for p in written) == "id,name\n1,x\n2,y\n3,z\n" and report["orders_dataset.csv"] == 3
+    landed = landed_records(spark, str(scratch / "raw"), "ods_orders").orderBy("member_no").collect()
+    assert [(r.header, r.record) for r in landed] == [("id,name", "1,x"), ("id,name", "2,y"), ("id,name", "3,z")]
+    assert report["orders_dataset.csv"] == 3
 
 
 def test_memory_does_not_grow_with_the_member():
