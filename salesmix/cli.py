@@ -2,10 +2,13 @@
 
     python -m salesmix.cli detail  --tables DIR --output PATH [--format parquet|csv] [--files N]
     python -m salesmix.cli export  --tables DIR --output PATH
-    python -m salesmix.cli rebuild --tables DIR --database NAME [--location PATH]
+    python -m salesmix.cli rebuild --tables DIR --database NAME [--location PATH] [--format parquet|csv]
+    python -m salesmix.cli refresh --archives DIR --database NAME [--location PATH] [--overwrite]
     python -m salesmix.cli land    --tables DIR --output PATH [--overwrite] [--strict]
 
-``--tables`` is a folder of raw tables stored as ``<table>.parquet``.  Cluster
+``--tables`` is a folder of raw tables stored as ``<table>.parquet``, or with
+``--format csv`` of the unpacked CSV exports; ``--archives`` is a folder of
+delivered ZIP files.  Cluster
 settings (master, memory, ``spark.checkpoint.dir``) come from spark-submit or
 the environment; ``--master`` is only a convenience for local runs.
 """
@@ -19,10 +22,12 @@ from pyspark.sql import SparkSession
 
 from salesmix.plans import landing, warehouse
 from salesmix.plans.detail import sales_detail
+from salesmix.plans.refresh import refresh_from_deliveries
 from salesmix.plans.report import category_share_report, category_summary
 from salesmix.schemas import RAW_TABLES
 from salesmix.sources import files, report_csv
-from salesmix.sources.raw import RawTables, read_table, table_path
+from salesmix.sources.archives import archive_files
+from salesmix.sources.raw import EXPORT_OPTIONS, RawTables, export_path, read_table, table_path
 
 
 def _session(master: str | None) -> SparkSession:
@@ -46,10 +51,16 @@ def run(args: argparse.Namespace) -> None:
             report = category_share_report(category_summary(_detail(spark, args.tables)))
             report_csv.export_report_csv(report, args.output)
         elif args.command == "rebuild":
-            locations = {t: table_path(args.tables, t) for t in RAW_TABLES}
+            place = table_path if args.format == "parquet" else export_path
+            locations = {t: place(args.tables, t) for t in RAW_TABLES}
             warehouse.rebuild_layers(
-                spark, args.database, locations, raw_format="parquet", database_location=args.location
+                spark, args.database, locations, raw_format=args.format, database_location=args.location,
+                raw_options=EXPORT_OPTIONS if args.format == "csv" else None,
             )
+        elif args.command == "refresh":
+            archives = archive_files(spark, args.archives)
+            report = refresh_from_deliveries(spark, archives, args.database, args.overwrite, args.location)
+            report.groupBy("delivery_id").count().show(truncate=False)
         elif args.command == "land":
             result = landing.land_deliveries(
                 read_table(spark, args.tables, "delivery_archives"),
@@ -79,6 +90,12 @@ def parser() -> argparse.ArgumentParser:
     r.add_argument("--tables", required=True)
     r.add_argument("--database", required=True)
     r.add_argument("--location", default=None)
+    r.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="how the raw tables are stored")
+    f = sub.add_parser("refresh", help="take a folder of delivered ZIP files to raw tables, layers and a report per delivery")
+    f.add_argument("--archives", required=True)
+    f.add_argument("--database", required=True)
+    f.add_argument("--location", default=None)
+    f.add_argument("--overwrite", action="store_true", help="land deliveries again that have landed before")
     la = sub.add_parser("land", help="land delivered archives into raw-table folders")
     la.add_argument("--tables", required=True)
     la.add_argument("--output", required=True)

@@ -84,8 +84,8 @@ def parse_timestamp_ntz(name: str) -> Column:
     )
 
 
-def exact_money(c: Column | str) -> Column:
-    """A double money value as an exact decimal.
+def exact_money(c: Column | str, kind: str = MONEY_DECIMAL) -> Column:
+    """A double money value as an exact decimal of the given type.
 
     Spark converts a double to decimal through its shortest decimal text, so a
     price parsed from '19.995' becomes exactly 19.995.  Summing these decimals
@@ -93,6 +93,6 @@ def exact_money(c: Column | str) -> Column:
     double sums.  A value too large for that is an error, so it can't vanish from a sum.
     """
     col = F.col(c) if isinstance(c, str) else c
-    exact = col.try_cast(MONEY_DECIMAL)
+    exact = col.try_cast(kind)
     too_large = F.raise_error(F.concat(F.lit("amount too large to sum exactly: "), col.cast("string")))
     return F.when(col.isNotNull() & exact.isNull(), too_large).otherwise(exact)

@@ -9,8 +9,8 @@ WITH points AS (
 places AS (SELECT prefix, median(lat) AS lat, median(lng) AS lng FROM points WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY prefix),
 lines AS (
     SELECT d.category_name_en, d.freight_value,
-        acos(least(1, greatest(-1, sin(radians(f.lat)) * sin(radians(t.lat))
-            + cos(radians(f.lat)) * cos(radians(t.lat)) * cos(radians(t.lng - f.lng))))) * 6371 AS km
+        CASE WHEN f.lat IS NOT NULL AND t.lat IS NOT NULL THEN acos(least(1, greatest(-1, sin(radians(f.lat)) * sin(radians(t.lat))
+            + cos(radians(f.lat)) * cos(radians(t.lat)) * cos(radians(t.lng - f.lng))))) * 6371 END AS km
     FROM detail_order_facts d
     LEFT JOIN ods_sellers s ON s.seller_id = d.seller_id LEFT JOIN places f ON f.prefix = s.seller_zip_code_prefix
     LEFT JOIN ods_customers c ON c.customer_id = d.customer_id LEFT JOIN places t ON t.prefix = c.customer_zip_code_prefix

@@ -34,7 +34,7 @@ from salesmix.sources.raw import RawTables, read_raw
 
 
 def _lines_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales detail without its orders, for counts that repeated orders can't change."""
+    """The sales detail before its lines are paired with orders."""
     raw = RawTables(spark, tables_dir)
     return detail_plan.sales_detail(raw.items, None, raw.products, raw.translation)
 
@@ -45,7 +45,7 @@ def _detail(spark: SparkSession, tables_dir: str, keep_blanks: bool = False) ->
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_plan.category_summary(_detail(spark, tables_dir))
+    return aggregates.summarize_lines(_lines_by_category(spark, tables_dir), read_raw(spark, tables_dir, "ods_orders"))
 
 
 def _report(spark: SparkSession, tables_dir: str) -> DataFrame:

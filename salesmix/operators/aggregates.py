@@ -10,7 +10,7 @@ exact decimals, so results do not depend on row order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmix.functions.measures import round_money
@@ -62,6 +62,32 @@ def summarize(
     return detail.groupBy(*_keys(key)).agg(*aggs)
 
 
+def summarize_lines(lines: DataFrame, orders: DataFrame, key: str = "category_name_en") -> DataFrame:
+    """What ``summarize`` gives for ``lines`` after each was paired with all orders of its id.
+
+    Pairing only matters for ids that occur in several orders: their lines weigh as much as there are such orders.  The
+    lines meet the short list of them by order id, and in the same place the first line of each order and key is
+    marked, so counting the marks counts the orders.  Sums and products are then added up per product before they move.
+    """
+    repeated = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    met = lines.select(key, "order_id", "product_id", "price", "freight_value").join(repeated, "order_id", "left")
+    place = F.row_number().over(Window.partitionBy("order_id", key).orderBy("order_id"))
+    marked = met.withColumn("first", (place == 1) & F.col("order_id").isNotNull())
+
+    def weighted(amount: Column) -> Column:
+        return round_money(F.sum(F.when(F.col("times").isNull(), amount).otherwise(
+            amount.cast("decimal(27,12)") * F.col("times").cast("decimal(10,0)")
+        ))).cast("double")
+
+    return marked.groupBy(key).agg(
+        F.sum(F.coalesce("times", F.lit(1))).alias("sales_quantity"),
+        weighted(line_revenue(F.col("price"))).alias("sales_amount"),
+        weighted(line_revenue_with_freight(F.col("price"), F.col("freight_value"))).alias("sales_amount_with_freight"),
+        F.count_if("first").alias("order_count"),
+        F.count_distinct("product_id").alias("product_count"),
+    )
+
+
 def grand_totals(summary: DataFrame) -> DataFrame:
     """One row: total units and the exact sum of the rounded revenues.
 

@@ -10,7 +10,8 @@ per-partition row counts (one small row per partition) give each partition's
 offset.
 
 Grand totals of a gathered summary are a window over it; for a distributed
-summary they are one aggregate row, attached to every row as constants.
+summary they are one aggregate row over the stored copy that the ranking made,
+attached to every row as constants.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def attach_totals(
     With ``gather`` (a summary small enough for one task, such as one row per
     category) the totals are a window over the whole summary, so the summary is
     computed once and shares the single exchange the rank window needs anyway.
-    Without it, the summary is checkpointed, its totals are computed as one
+    Without it, ``summary`` is to be a stored one: its totals are computed as one
     aggregate row and put on every row as constants.  ``partition_by``
     computes totals per group with a window partitioned on the group columns
     (a NULL value forms its own group).
@@ -85,12 +86,10 @@ def attach_totals(
             "total_quantity": units.over(w).cast("bigint"),
             "total_sales_amount": amount.over(w).cast("double"),
         })
-    ensure_checkpoint_dir(summary.sparkSession)
-    stored = summary.checkpoint(eager=True)
-    totals = stored.agg(
+    totals = summary.agg(
         units.cast("bigint").alias("total_quantity"), amount.cast("double").alias("total_sales_amount")
     ).first()
-    return stored.withColumns({
+    return summary.withColumns({
         "total_quantity": F.lit(totals["total_quantity"]).cast("bigint"),
         "total_sales_amount": F.lit(totals["total_sales_amount"]).cast("double"),
     })
@@ -126,8 +125,8 @@ def share_report(
         "code": ("category_type_code", lambda rank: tier_code(rank, core_max, support_max)),
     }
     if ranking == "global" and not parts:
-        with_totals = add_shares(attach_totals(summary, gather=False))
-        ranked = global_row_number(with_totals, order, "sales_amount_rank").drop("total_quantity", "total_sales_amount")
+        ranked = global_row_number(summary, order, "sales_amount_rank")
+        ranked = add_shares(attach_totals(ranked, gather=False)).drop("total_quantity", "total_sales_amount")
         if tier:
             name, build = tiers[tier]
             ranked = ranked.withColumn(name, build(F.col("sales_amount_rank")))

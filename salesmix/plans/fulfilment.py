@@ -93,7 +93,8 @@ def great_circle_km(lat: str, lng: str, other_lat: str, other_lng: str) -> Colum
         F.pow(F.sin((b - a) / 2), 2)
         + F.cos(a) * F.cos(b) * F.pow(F.sin((F.radians(other_lng) - F.radians(lng)) / 2), 2)
     )
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
+    # Rounding may take it above 1.  An unknown place gives no distance.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half_chord > 1, F.lit(1.0)).otherwise(half_chord)))
 
 
 def category_shipping_distance(

@@ -14,11 +14,19 @@ from salesmix.schemas import DATASET_FILES, MULTI_LINE_TABLES, RAW_COLUMNS, text
 
 _EXPORT_NAMES = {table: name for name, table in DATASET_FILES.items()}
 
+#: How to register unpacked exports: quotes are doubled, fields may span lines and empty ones are NULL.
+EXPORT_OPTIONS = {"escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": ""}
+
 
 def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
+def export_path(tables_dir: str, table: str) -> str:
+    """Where the unpacked CSV export of a raw table lies."""
+    return f"{tables_dir.rstrip('/')}/{_EXPORT_NAMES[table]}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """A table stored as ``<tables_dir>/<table>.parquet``, as stored."""
     return spark.read.parquet(table_path(tables_dir, table))
@@ -36,7 +44,7 @@ def read_raw(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    return read_export_file(spark, f"{tables_dir.rstrip('/')}/{_EXPORT_NAMES[table]}", table)
+    return read_export_file(spark, export_path(tables_dir, table), table)
 
 
 def read_export_file(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from salesmix.operators import views
+from salesmix.operators.aggregates import summarize_lines
 from salesmix.plans.detail import QUARANTINE_REASONS, project_detail, quarantine, sales_detail
 from salesmix.plans.report import category_share_report, category_summary, direct_share_report, report_from_raw
 
@@ -113,3 +114,14 @@ def test_detail_and_quarantine_written_side_by_side(spark, scratch):
     dropped = spark.read.parquet(str(scratch / "detail_quarantine"))
     assert detail.count() == 6 and dropped.count() == 4
     assert sorted(r.reason for r in dropped.collect()) == ["bad_price", "bad_price", "no_category", "unknown_product"]
+
+
+def test_summary_weighs_lines_of_repeated_orders(spark):
+    t = golden_tables(spark)
+    orders = t["orders"].unionByName(t["orders"].where("order_id in ('o1', 'o2')")).unionByName(t["orders"].where("order_id = 'o1'"))
+    paired = category_summary(sales_detail(t["items"], orders, t["products"], t["translation"]))
+    weighted = summarize_lines(sales_detail(t["items"], None, t["products"], t["translation"]), orders)
+    assert weighted.dtypes == paired.dtypes
+    rows = sorted(map(tuple, weighted.collect()))
+    assert rows == sorted(map(tuple, paired.collect()))
+    assert sum(row[1] for row in rows) == 2 * 3 + 2 * 2 + 2  # two lines of o1, two of o2 and two others

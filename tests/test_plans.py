@@ -24,6 +24,19 @@ def test_flagship_plan(spark, data_root):
     assert "ReadSchema: struct<order_id:string,product_id:string,price:string,freight_value:string>" in text
 
 
+def test_summary_moves_each_line_once_for_its_order_and_expands_none(spark, data_root):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        text = _plan(reports.category_summary(spark, str(data_root / "sf0.01")))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "Expand" not in text
+    # one exchange of the lines and one of the order ids; marking the first line of an order needs none
+    assert text.count("Exchange hashpartitioning(order_id") == 2
+
+
 def _node_ids(text: str, name: str, argument: str | None = None) -> list[int]:
     """Ids of formatted-plan nodes called ``name`` (ids grow from the leaves up)."""
     ids = []
@@ -55,6 +68,7 @@ def test_hot_product_join_is_split_when_not_broadcast(spark):
     """With broadcasts off and small skew thresholds, adaptive execution splits the hot product's partition."""
     from pyspark.sql import functions as F
 
+    from salesmix.operators.aggregates import summarize_lines
     from salesmix.plans.detail import sales_detail
     from salesmix.plans.report import category_summary
     from salesmix.schemas import text_schema
@@ -99,6 +113,9 @@ def test_hot_product_join_is_split_when_not_broadcast(spark):
         summary = category_summary(sales_detail(lines, orders, products, translation))
         rows = {r.category_name_en: (r.sales_quantity, r.sales_amount) for r in summary.collect()}
         final_plan = summary._jdf.queryExecution().executedPlan().toString()
+        weighted = summarize_lines(sales_detail(lines, None, products, translation), orders)
+        assert sorted(map(tuple, weighted.collect())) == sorted(map(tuple, summary.collect()))
+        assert "skew=true" in weighted._jdf.queryExecution().executedPlan().toString()
     finally:
         for k, v in old.items():
             if v is None:
