@@ -16,7 +16,8 @@ def _to_smallest(links: DataFrame, up: bool) -> DataFrame:
     """
     if up:
         links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = links.groupBy("a").agg(F.min("b").alias("least"))
+    # Stored apart, so that the join is alone in its stage and Spark can split a node with very many links.
+    smallest = stored(links.groupBy("a").agg(F.min("b").alias("least")), "smallest-neighbours")
     moved = links.join(smallest, "a")
     if up:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))

@@ -20,22 +20,17 @@ from pyspark.sql import functions as F
 from salesmix.llm.storage import stored
 from salesmix.llm.vectors import in_blocks, matrix, ranked, sample, usable, without_copies
 
-#: Up to here doubles hold whole numbers exactly.
-EXACT = 2.0**53
-
-
-def products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Exact products of all rows (whole numbers held as doubles)."""
-    most = np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * queries.shape[1]
-    if most < EXACT:
-        return queries @ candidates.T
-    return queries.astype(np.int64) @ candidates.astype(np.int64).T
+def exact_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The product of each row with the row at the same place (whole numbers held as doubles)."""
+    if np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * max(1, queries.shape[1]) >= 2.0**63:
+        raise OverflowError("an inner product may not fit into 64 bits")
+    return np.einsum("ij,ij->i", queries.astype(np.int64), candidates.astype(np.int64))
 
 
 def best_products(
     queries: np.ndarray, candidates: np.ndarray, rotation: np.ndarray, floors: np.ndarray, k: int, head: int = 16, step: int = 1024
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, candidate row and score of all pairs that can be among the ``k`` best of a query.
+    """Query row, candidate row and exact score of all pairs that can be among the ``k`` best of a query.
 
     Candidates come by descending length.  ``floors`` has a score for each query that its results reach.
     """
@@ -46,7 +41,7 @@ def best_products(
     out = []
     for at in range(0, len(candidates), step):
         part = slice(at, at + step)
-        slack = 1e-9 * length_q * length_c[at] + 1e-6  # rounding in the rotated sums must not exclude a result
+        slack = 1e-9 * length_q * length_c[at] + 1e-6  # rounding in sums must not exclude a result
         open_q = np.flatnonzero(length_q * length_c[at] + slack >= floors)
         if not len(open_q):
             continue  # a floor may be negative, so a later and shorter block can still matter to another query
@@ -55,17 +50,18 @@ def best_products(
         some = np.flatnonzero(possible.any(axis=0))
         if not len(some):
             continue
-        scores = products(queries[open_q], candidates[part][some])
-        keep = possible[:, some] & (scores >= floors[open_q, None])
+        scores = queries[open_q] @ candidates[part][some].T - slack[open_q, None]  # no more than the exact ones
+        keep = possible[:, some] & (scores + 2 * slack[open_q, None] >= floors[open_q, None])
         merged = np.concatenate([best[open_q], np.where(keep, scores, -np.inf)], axis=1)
         best[open_q] = -np.partition(-merged, k - 1, axis=1)[:, :k]
         floors[open_q] = np.maximum(floors[open_q], best[open_q].min(axis=1))
-        row, column = np.nonzero(keep & (scores >= floors[open_q, None]))
-        out.append((open_q[row], some[column] + at, scores[row, column]))
+        row, column = np.nonzero(keep & (scores + 2 * slack[open_q, None] >= floors[open_q, None]))
+        out.append((open_q[row], some[column] + at))
     if not out:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    row, column, score = (np.concatenate(x) for x in zip(*out, strict=True))
-    last = score >= floors[row]
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)
+    row, column = (np.concatenate(x) for x in zip(*out, strict=True))
+    score = exact_products(queries[row], candidates[column])
+    last = score >= floors[row] - 1e-9 * np.abs(floors[row])
     return row[last], column[last], score[last]
 
 
@@ -93,11 +89,9 @@ def top_products(
     sought = distinct.join(asked.select("vector").distinct(), "vector", "left_semi")
     seekers, n_groups = in_blocks(sought.select(length, "id", "vector"), ["order", "id"], block)
 
-    every_group = F.explode(F.sequence(F.lit(0), F.lit(max(0, n_groups - 1)))).alias("group")
-
     def search(key: tuple, candidates: pa.Table, seekers: pa.Table) -> pa.Table:
         if not len(candidates) or not len(seekers):
-            return pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "copies": pa.array([], pa.list_(pa.int64())), "score": pa.array([], pa.float64())})
+            return pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "copies": pa.array([], pa.list_(pa.int64())), "score": pa.array([], pa.int64())})
         candidates = candidates.sort_by([("order", "ascending"), ("id", "ascending")])
         row, column, score = best_products(
             matrix(seekers.column("target")), matrix(candidates.column("vector")), rotation, seekers.column("floor").to_numpy(), k + 1
@@ -107,12 +101,13 @@ def top_products(
 
     def meet(candidates: DataFrame, seekers: DataFrame) -> DataFrame:
         by = ["block", "group"]
-        return candidates.groupBy(*by).cogroup(seekers.groupBy(*by)).applyInArrow(search, "query long, id long, copies array<long>, score double")
+        return candidates.groupBy(*by).cogroup(seekers.groupBy(*by)).applyInArrow(search, "query long, id long, copies array<long>, score long")
 
-    offered = candidates.select("block", every_group, "order", "id", "copies", "vector")
+    every_group = F.explode(F.expr(f"sequence(0L, {max(0, n_groups - 1)}L)")).alias("group")
+    longest = candidates.where("block = 0").select("block", every_group, "order", "id", "copies", "vector")
     asking = seekers.select(F.col("block").alias("group"), F.col("id").alias("query"), F.col("vector").alias("target"), "order")
-    first = stored(meet(offered.where("block = 0"), asking.select(F.lit(0).cast("long").alias("block"), "group", "query", "target", F.lit(float("-inf")).alias("floor"))), "first-products")
-    floors = first.groupBy("query").agg(F.try_element_at(F.sort_array(F.collect_list("score"), asc=False), F.lit(k + 1)).alias("floor"))
+    first = stored(meet(longest, asking.select(F.lit(0).cast("long").alias("block"), "group", "query", "target", F.lit(float("-inf")).alias("floor"))), "first-products")
+    floors = first.groupBy("query").agg(F.try_element_at(F.sort_array(F.collect_list("score"), asc=False), F.lit(k + 1)).cast("double").alias("floor"))
     lengths = candidates.groupBy("block").agg(F.min("order").alias("longest")).where("block > 0")
     if n_blocks > 1:
         tops = [row.longest for row in lengths.orderBy("block").collect()]  # one number per block
@@ -120,7 +115,10 @@ def top_products(
         later = asking.join(floors, "query").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
         blocks = F.expr("filter(sequence(1L, size(reach)), b -> sqrt(-order) * reach[cast(b as int) - 1] * (1 + 1e-9D) + 1e-6D >= floor)")
         later = later.withColumn("reach", reach).select(F.explode(blocks).alias("block"), "group", "query", "target", "floor")
-        found = first.unionByName(meet(offered.where("block > 0"), later))
+        # A block of candidates only goes where a query may still find something in it.
+        open_pairs = stored(later.select("block", "group").distinct(), "open-pairs")
+        offered = candidates.join(open_pairs, "block").select("block", "group", "order", "id", "copies", "vector")
+        found = first.unionByName(meet(offered, later))
     else:
         found = first
     return ranked(found, distinct, asked, k, F.col("score").desc(), "long")

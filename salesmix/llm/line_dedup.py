@@ -12,6 +12,7 @@ in the other half.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,11 @@ def halves(words: list[str]) -> tuple[list[int], list[int]]:
     return list(starts), list(ends)
 
 
+def _digest(words: str) -> tuple[int, int]:
+    """The 128-bit digest of a line's words as two signed numbers."""
+    return struct.unpack("<qq", xxhash.xxh3_128_digest(words))
+
+
 def line_keys(documents: DataFrame, id_column: str, text_column: str, least_words: int, near_words: int) -> DataFrame:
     """A row per line of ``least_words`` words or more: document, line, its digest (high, low) and, from ``near_words``
     words on, hashes of its halves."""
@@ -109,10 +115,12 @@ def _near_lines(documents: DataFrame, distinct: DataFrame, id_column: str, text_
             for part in steps(batch, "text"):
                 rows, out = [], []
                 for row, (text, lines) in enumerate(zip(part.column("text").to_pylist(), part.column("wanted").to_pylist(), strict=True)):
-                    split = text.split("\n")
+                    split = (text or "").split("\n")
                     for line in lines:
-                        rows.append(row)
-                        out.append(line | {"words": " ".join(split[line["line"]].lower().split())})
+                        words = " ".join(split[line["line"]].lower().split()) if line["line"] < len(split) else ""
+                        if _digest(words) == (line["high"], line["low"]):  # else it is a line of another text under this id
+                            rows.append(row)
+                            out.append(line | {"words": words})
                 columns = pa.RecordBatch.from_pylist(out, schema=picked)
                 yield pa.RecordBatch.from_arrays([part.column("document").take(pa.array(rows, pa.int64())), *columns.columns], ["document", *picked.names])
 
@@ -168,11 +176,13 @@ def repeated_lines(
     equal in lower case or, from ``near_words`` words on, at most one edit of a word apart.  Lines of fewer than
     ``least_words`` words never count as repeated.  Returns a row per document: the id column, n_lines (lines long
     enough to be compared) and repeated (their numbers from 0, ascending).  Missing and empty texts have no lines.
-    Documents without an id count as having none either.
+    Documents without an id count as having none either.  Rows that share an id count as one document with all their
+    lines, in which a line that stands at the same place in several of them repeats none.
     """
     if near_words <= least_words // 2 + 1:
         raise ValueError("near_words is too small for the halves of a line to tell anything")
-    lines = stored(line_keys(documents, id_column, text_column, least_words, near_words), "line-keys")
+    known_documents = documents.where(F.col(id_column).isNotNull())
+    lines = stored(line_keys(known_documents, id_column, text_column, least_words, near_words), "line-keys")
     place = F.struct("document", "line")
     distinct = stored(
         lines.groupBy("high", "low").agg(F.min(place).alias("place"), F.any_value("starts").alias("starts"), F.any_value("ends").alias("ends")),
@@ -185,7 +195,7 @@ def repeated_lines(
         "document", "line", (F.coalesce("near", F.lit(False)) | (place != F.col("place"))).alias("repeats")
     )
     found = repeated.groupBy("document").agg(
-        F.count("*").alias("n_lines"), F.sort_array(F.collect_list(F.when(F.col("repeats"), F.col("line")))).alias("repeated")
+        F.count("*").alias("n_lines"), F.sort_array(F.collect_set(F.when(F.col("repeats"), F.col("line")))).alias("repeated")
     )
     return documents.select(F.col(id_column)).join(found.withColumnRenamed("document", id_column), id_column, "left").select(
         id_column, F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")

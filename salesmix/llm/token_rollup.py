@@ -81,6 +81,7 @@ class TokenRollup:
         rows for one document and version, the one with the most tokens (then the greatest source and language)
         counts.  ``deleted`` has the documents that go, in a column ``document``, with all their versions; it is
         ignored for documents that ``counts`` also has.  Missing sources and languages form groups of their own.
+        Each row without a document id counts, but can't be revised or deleted later.
         """
         try:
             done = self.spark.read.schema(COMMITS).parquet(f"{self.folder}/commits").where(F.col("batch") == batch)
@@ -90,8 +91,11 @@ class TokenRollup:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
         folder = f"batches/{uuid.uuid4().hex}"
-        new = counts.groupBy("document", "version").agg(F.max(F.struct("tokens", "source", "lang")).alias("row"))
-        new = new.select("document", "row.source", "row.lang", "version", F.lit(1).cast("long").alias("documents"), "row.tokens")
+        one = F.lit(1).cast("long").alias("documents")
+        known = counts.where("document is not null").groupBy("document", "version").agg(F.max(F.struct("tokens", "source", "lang")).alias("row"))
+        new = known.select("document", "row.source", "row.lang", "version", one, "row.tokens").unionByName(
+            counts.where("document is null").select("document", "source", "lang", "version", one, "tokens")
+        )
         signed = new
         if self._commits():
             old = self.current()
@@ -104,7 +108,7 @@ class TokenRollup:
         signed.write.parquet(f"{self.folder}/{folder}/ledger")
         written = self.spark.read.schema(LEDGER).parquet(f"{self.folder}/{folder}/ledger")
         sums = written.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        sums.coalesce(1).write.parquet(f"{self.folder}/{folder}/totals")
+        sums.write.parquet(f"{self.folder}/{folder}/totals")
         entry = self.spark.range(1).select(F.lit(batch).alias("batch"), F.lit(folder).alias("folder"), F.current_timestamp().alias("committed_at"))
         entry.coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
         return True

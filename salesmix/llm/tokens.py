@@ -11,20 +11,23 @@ import gc
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from salesmix.llm.word_bpe import LONGEST, WordBpe
+from salesmix.llm.worker import kept
 
 #: ASCII punctuation that may end a word.  No apostrophe (it can open a contraction) and no angle bracket (it ends
 #: the names of special tokens).
 TRAILING = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~0123456789"
 
-#: Words remembered per Python worker; the memory is emptied when it holds more.
-REMEMBERED_WORDS = 800_000
+#: Bytes that the words remembered by a Python worker may take; the memory is emptied when they take more.
+REMEMBERED_BYTES = 60_000_000
+
+#: About what a word takes besides its letters and ids.
+WORD_BYTES = 160
 
 #: Bytes of text encoded together, which bounds the memory of one step.
 BYTES_PER_STEP = 4_000_000
@@ -58,6 +61,7 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {"": b""}
+        self.size = 0
         one, two, both, blank = (self._by_library([t])[0] for t in ("Ab,c", "d.", "Ab,c d.\nd.", " \n "))
         self.by_word = both == one + two + two and not blank
         try:
@@ -113,11 +117,13 @@ class WordTokenizer:
             coded, ends = words.flatten().dictionary_encode(), words.offsets.to_numpy()
         else:
             coded, ends = texts.dictionary_encode(), np.arange(len(texts) + 1)
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {"": b""}
+        if self.size > REMEMBERED_BYTES:
+            self.words, self.size = {"": b""}, 0
         distinct = coded.dictionary.to_pylist()
         if new := set(distinct).difference(self.words):
+            before = len(self.words)
             self._learn(new)
+            self.size += WORD_BYTES * (len(self.words) - before) + 5 * sum(map(len, new))
         found = list(map(self.words.__getitem__, distinct))
         joined = pa.array(found, type=pa.large_binary()).take(coded.indices)
         _, offsets, ids = joined.buffers()
@@ -125,10 +131,9 @@ class WordTokenizer:
         return np.frombuffer(ids or b"", dtype="<u4"), offsets[ends - ends[0]]
 
 
-@lru_cache(maxsize=2)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per Python worker and definition, so its words stay known from task to task."""
-    return WordTokenizer(definition)
+    """The Python worker's tokenizer, so its words stay known from task to task."""
+    return kept(WordTokenizer, definition)
 
 
 def steps(batch: pa.RecordBatch, text: str, size: int = BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:

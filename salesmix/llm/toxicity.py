@@ -10,7 +10,6 @@ labelled documents decides.  Repeated windows are compressed once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from salesmix.llm.tokens import steps
+from salesmix.llm.worker import kept
 
 #: Marks at the ends of a word that don't belong to it.
 MARKS = ".,!?;:*#$%&|\"'()[]{}"
@@ -43,7 +43,7 @@ MOST_GAIN, MOST_LEFT = 10, 15
 CASES = (MOST_GAIN + 2) * (MOST_LEFT + 1)
 
 #: Windows remembered per Python worker, and the longest of them; a longer word is cut to windows of that length.
-REMEMBERED, LONGEST = 800_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 
 
 def window(word: str) -> str:
@@ -106,12 +106,6 @@ class Windows:
         return sums[ends[1:]] - sums[ends[:-1]]
 
 
-@lru_cache(maxsize=2)
-def _windows(*key: object) -> Windows:
-    """One per Python worker and model, so its windows stay known from task to task."""
-    return Windows(*key)
-
-
 def _grams(text: str) -> Iterable[str]:
     return {text[i:i + GRAM] for i in range(len(text) - GRAM + 1)}
 
@@ -203,16 +197,16 @@ def score(documents: DataFrame, model: ToxicityModel | None, text_column: str =
 
     0.5 or more means toxic.  Missing and empty texts hold no evidence and score low; without a model, all score 0.
     """
-    kept = documents.drop(name)
+    rest = documents.drop(name)
     if model is None:
-        return kept.withColumn(name, F.lit(0.0))
+        return rest.withColumn(name, F.lit(0.0))
     key, threshold = model.key(), model.threshold
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _windows(*key)
+        windows = kept(Windows, *key)
         for batch in batches:
             for part in steps(batch, text_column):
                 above = np.clip(windows.total(part.column(text_column)) - threshold, -50, 50)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(1 / (1 + np.exp(-above)))], [*part.schema.names, name])
 
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField(name, DoubleType())]))
+    return rest.mapInArrow(run, StructType([*rest.schema.fields, StructField(name, DoubleType())]))

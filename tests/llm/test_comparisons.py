@@ -173,6 +173,19 @@ def test_highest_products_equal_brute_force(vectors):
         assert best == [(ids[i], score[i]) for i in order]
 
 
+def test_large_products_are_exact(spark):
+    data = np.random.default_rng(8).integers(-10**5, 10**5, size=(60, 8))
+    data[7] = data[3] + [1, 0, 0, 0, 0, 0, 0, 0]  # scores that differ by less than doubles can tell apart
+    table = spark.createDataFrame([(n, row) for n, row in enumerate(data.astype(float).tolist())], "vec_id long, embedding array<double>")
+    found = results(inner_products.top_products(table, "id % 5 = 0", k=3, scale=1000, block=16))
+    whole = (1000 * data).astype(object)
+    for query, best in found.items():
+        scores = whole @ whole[query]
+        order = [i for i in sorted(range(60), key=lambda i: (-scores[i], i)) if i != query][:3]
+        assert best == [(i, scores[i]) for i in order]
+    assert len(found) == 12
+
+
 def test_searches_of_empty_tables(vectors):
     none = vectors[1].limit(0)
     assert neighbours.nearest(none, "true").count() == inner_products.top_products(none, "true").count() == 0

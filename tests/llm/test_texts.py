@@ -147,3 +147,14 @@ def test_rollup_follows_changes_and_commits_once(spark, documents, scratch):
         key = (f"s{n % 2}", "en", "v1")
         expected[key] = expected[key][0] - 1, expected[key][1] - len(word_ids(TEXTS[n], 0)) + 1
     assert totals() == expected | {("new", "de", "v1"): (1, 100), ("new", None, "v1"): (1, 1)}
+
+
+def test_rollup_counts_documents_without_an_id(spark, scratch):
+    rollup = token_rollup.TokenRollup(spark, str(scratch / "rollup"))
+    schema = "document long, source string, lang string, version string, tokens long"
+    for batch in ("one", "two", "two"):
+        rows = [(None, "a", "en", "v", 5), (None, "a", "en", "v", 5), (None, "b", None, "v", 2), (1, "a", "en", "v", 1)]
+        rollup.commit(batch, spark.createDataFrame(rows, schema))
+    assert {(r.source, r.documents, r.tokens) for r in rollup.totals().collect()} == {("a", 5, 21), ("b", 2, 4)}
+    empty = spark.createDataFrame([], schema)
+    assert rollup.commit("nothing", empty, deleted=empty.select("document")) and rollup.totals().count() == 2
