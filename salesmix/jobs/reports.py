@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmix.operators import aggregates, audits, ranking
+from salesmix.operators import aggregates, audits, ranking, references
 from salesmix.operators.cleaning import (
     amount_with_freight as price_plus_freight,
     cast_measures as cast_line_measures,
@@ -27,7 +27,7 @@ from salesmix.functions.parsing import parse_double, parse_timestamp_ntz
 from salesmix.functions.tiers import tier_code as tier_code_of, tier_label as tier_label_of
 from salesmix.operators import views
 from salesmix.plans import detail as detail_plan
-from salesmix.plans import baskets, fulfilment, order_insights
+from salesmix.plans import baskets, comparison, concentration, fulfilment, order_insights
 from salesmix.plans import report as report_plan
 from salesmix.schemas import RAW_TABLES
 from salesmix.sources.raw import RawTables, read_raw
@@ -469,3 +469,22 @@ def category_shipping_distance(spark: SparkSession, tables_dir: str) -> DataFram
     return fulfilment.category_shipping_distance(
         detail, *(read_raw(spark, tables_dir, t) for t in ("ods_customers", "ods_sellers", "ods_geolocation"))
     )
+
+
+def broken_reference_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References between the raw tables that point nowhere, and keys that nothing points to."""
+    return references.broken_references(spark, {t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})
+
+
+def category_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many products bring in most of each category's revenue, and what the best one holds."""
+    return concentration.category_concentration(_detail(spark, tables_dir))
+
+
+def compare_report_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the share report differs between the warehouse-SQL reading, the detail and the direct path."""
+    return comparison.compare_reports({
+        "sql": category_share_report_keep_blanks(spark, tables_dir),
+        "spark": category_share_report(spark, tables_dir),
+        "direct": direct_share_report(spark, tables_dir),
+    })
