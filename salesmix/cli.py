@@ -4,6 +4,7 @@
     python -m salesmix.cli export  --tables DIR --output PATH
     python -m salesmix.cli rebuild --tables DIR --database NAME [--location PATH] [--format parquet|csv]
     python -m salesmix.cli refresh --archives DIR --database NAME [--location PATH] [--overwrite]
+    python -m salesmix.cli merge   --archives DIR --database NAME [--location PATH]
     python -m salesmix.cli land    --tables DIR --output PATH [--overwrite] [--strict]
 
 ``--tables`` is a folder of raw tables stored as ``<table>.parquet``, or with
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from salesmix.plans import landing, warehouse
 from salesmix.plans.detail import sales_detail
+from salesmix.plans.merge import merge_deliveries
 from salesmix.plans.refresh import refresh_from_deliveries
 from salesmix.plans.report import category_share_report, category_summary
 from salesmix.schemas import RAW_TABLES
@@ -61,6 +63,9 @@ def run(args: argparse.Namespace) -> None:
             archives = archive_files(spark, args.archives)
             report = refresh_from_deliveries(spark, archives, args.database, args.overwrite, args.location)
             report.groupBy("delivery_id").count().show(truncate=False)
+        elif args.command == "merge":
+            report = merge_deliveries(spark, archive_files(spark, args.archives), args.database, args.location)
+            report.orderBy("sales_amount_rank").show(truncate=False)
         elif args.command == "land":
             result = landing.land_deliveries(
                 read_table(spark, args.tables, "delivery_archives"),
@@ -96,6 +101,10 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--database", required=True)
     f.add_argument("--location", default=None)
     f.add_argument("--overwrite", action="store_true", help="land deliveries again that have landed before")
+    m = sub.add_parser("merge", help="merge a folder of delivered ZIP files into one set of raw tables and report over it")
+    m.add_argument("--archives", required=True)
+    m.add_argument("--database", required=True)
+    m.add_argument("--location", default=None)
     la = sub.add_parser("land", help="land delivered archives into raw-table folders")
     la.add_argument("--tables", required=True)
     la.add_argument("--output", required=True)

@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmix.operators import deliveries
-from salesmix.plans import landing, refresh, warehouse
+from salesmix.plans import landing, merge, refresh, warehouse
 from salesmix.plans import detail as detail_plan
 from salesmix.plans import report as report_plan
 from salesmix.schemas import RAW_TABLES
@@ -141,3 +141,9 @@ def refresh_from_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     database, location = _database(spark, "deliveries", tables_dir)
     archives = read_table(spark, tables_dir, "export_archives")
     return refresh.refresh_from_deliveries(spark, archives, database, database_location=location)
+
+
+def merge_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivered exports into one current set of raw tables; return the share report over it."""
+    database, location = _database(spark, "merged", tables_dir)
+    return merge.merge_deliveries(spark, read_table(spark, tables_dir, "export_archives"), database, location)
