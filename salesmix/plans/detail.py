@@ -14,7 +14,6 @@ blank category, a blank English name and unparsable price text are kept.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,15 +191,10 @@ def write_detail_and_quarantine(
     detail_path: str,
     quarantine_path: str,
 ) -> None:
-    """Write the detail and, next to it, the lines it drops, from one pairing.
+    """Write the detail and, next to it, the lines it drops.
 
-    The pairing is computed once and kept (memory, spilling to disk) for the two
-    Parquet writes, so the joins run once; it is recomputed from the raw tables
-    if an executor holding part of it is lost.
+    Each has a plan of its own: the detail's filters reach its scans, and the few dropped lines are found before they
+    are paired with orders, so the joined lines are never kept.
     """
-    paired = pair_lines(items, orders, products, translation).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with_line_measures(paired.where(survives())).write.mode("overwrite").parquet(detail_path)
-        quarantine_of(paired).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        paired.unpersist()
+    sales_detail(items, orders, products, translation).write.mode("overwrite").parquet(detail_path)
+    quarantine(items, orders, products, translation).write.mode("overwrite").parquet(quarantine_path)

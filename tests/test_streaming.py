@@ -60,15 +60,16 @@ def test_summary_stream_survives_restart_and_replay(spark, data_root, scratch):
     tables = str(data_root / "odd")
     raw = RawTables(spark, tables)
     files = _split(raw.items, scratch, 5)
-    inbox, summary, ck = scratch / "inbox", str(scratch / "summary"), scratch / "ck"
-    _arrive(files[:3], inbox)
+    inbox, detail, summary, ck = scratch / "inbox", str(scratch / "detail"), str(scratch / "summary"), scratch / "ck"
 
     def run(static_partitions=None):
         items = sales_stream.read_item_stream(spark, str(inbox), 1)
-        sales_stream.start_summary_stream(
-            items, raw.orders, raw.products, raw.translation, summary, str(ck), static_partitions=static_partitions
+        sales_stream.start_detail_stream(
+            items, raw.orders, raw.products, raw.translation, detail, str(scratch / "detail-ck"), static_partitions=static_partitions
         ).awaitTermination()
+        sales_stream.start_summary_stream(sales_stream.read_detail_stream(spark, detail), summary, str(ck)).awaitTermination()
 
+    _arrive(files[:3], inbox)
     run()
     _drop_last_commit(ck)
     _arrive(files[3:], inbox)
