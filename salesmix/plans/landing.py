@@ -66,6 +66,9 @@ def landing_plan(
     )
 
 
+#: Records of a file that one task writes.
+STRETCH = 1_000_000
+
 RECORDS = "delivery_id string, file_name string, table_name string, member_no int, record_no long, record string, header string"
 
 
@@ -73,7 +76,7 @@ def write_records(archives: DataFrame, to_load: DataFrame, base_dir: str) -> Dat
     """Unpack and land the files ``to_load`` names; returns the number of data records of each: delivery_id, file_name, records.
 
     Archives are unpacked once, to a folder of their own, from which the records are put in their places and counted.
-    Spark spreads a large file over several tasks.  A file without records leaves one empty row, so that it too
+    The stretches of a large file are written by different tasks.  A file without records leaves one empty row, so that it too
     replaces what was landed before.
     """
     spark = archives.sparkSession
@@ -82,8 +85,10 @@ def write_records(archives: DataFrame, to_load: DataFrame, base_dir: str) -> Dat
     path = new_work_dir(spark, "landing-records")
     unpacked.select("delivery_id", "file_name", "table_name", "member_no", "record_no", "record", "header").write.parquet(path)
     records = spark.read.schema(RECORDS).parquet(path)
+    # Opening many small files takes longer than filling them, so tasks aren't merged by their size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        records.drop("file_name").hint("rebalance", "table_name", "delivery_id")
+        records.drop("file_name").repartition(tasks, "table_name", "delivery_id", F.floor(F.col("record_no") / STRETCH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("table_name", "delivery_id")

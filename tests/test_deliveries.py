@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from salesmix.operators import deliveries
+from salesmix.plans import landing
 from salesmix.plans.landing import land_deliveries, landed_records
 from salesmix.schemas import REQUIRED_DATASET_FILES
 from salesmix.sources import archives as source
@@ -122,20 +123,14 @@ def test_landing_again_replaces_a_file_even_by_an_empty_one(spark, scratch):
     assert landed_records(spark, base, "ods_orders").count() == 2
 
 
-def test_a_large_file_lands_through_several_tasks(spark, scratch):
+def test_a_large_file_lands_through_several_tasks(spark, scratch, monkeypatch):
     # A made-up export with one long file.
     lines = "".join(f'{n},"{n * n}\n{n}"\n' for n in range(60_000))
     members = {name: "id\n" for name in REQUIRED_DATASET_FILES} | {"orders_dataset.csv": "id,text\n" + lines}
     archives = spark.createDataFrame([("d1", bytearray(_zip(members)))], "delivery_id string, content binary")
-    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes", "parquet.block.size")
-    for size in sizes:
-        spark.conf.set(size, 200_000)
-    try:
-        nothing = spark.createDataFrame([], "delivery_id string, file_name string, landed_at timestamp")
-        land_deliveries(archives, nothing, str(scratch / "raw"))
-    finally:
-        for size in sizes:
-            spark.conf.unset(size)
+    monkeypatch.setattr(landing, "STRETCH", 10_000)
+    nothing = spark.createDataFrame([], "delivery_id string, file_name string, landed_at timestamp")
+    land_deliveries(archives, nothing, str(scratch / "raw"))
     assert len(list((scratch / "raw" / "table_name=ods_orders" / "delivery_id=d1").glob("part-*"))) > 1
     landed = landed_records(spark, str(scratch / "raw"), "ods_orders").orderBy("record_no").collect()
     assert [r.record for r in landed] == [f'{n},"{n * n}\n{n}"' for n in range(60_000)]
