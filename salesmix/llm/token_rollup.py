@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmix.llm.storage import stored
 from salesmix.llm.tokens import steps, word_tokenizer
 
 KEYS = ("source", "lang", "version")
@@ -90,6 +91,7 @@ class TokenRollup:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+        counts = stored(counts, "token-counts")  # texts are encoded once, however often their counts are needed
         folder = f"batches/{uuid.uuid4().hex}"
         one = F.lit(1).cast("long").alias("documents")
         known = counts.where("document is not null").groupBy("document", "version").agg(F.max(F.struct("tokens", "source", "lang")).alias("row"))

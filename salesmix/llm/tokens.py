@@ -24,7 +24,7 @@ from salesmix.llm.worker import kept
 TRAILING = "!\"#$%&()*+,-./:;=?@[\\]^_`{|}~0123456789"
 
 #: Bytes that the words remembered by a Python worker may take; the memory is emptied when they take more.
-REMEMBERED_BYTES = 60_000_000
+REMEMBERED_BYTES = 100_000_000
 
 #: About what a word takes besides its letters and ids.
 WORD_BYTES = 160
