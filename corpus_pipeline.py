@@ -19,14 +19,21 @@ from salesmix.llm.tokens import definition_text
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents whose quality score is below one half."""
+    """Leave out documents whose quality score is below one half.
+
+    Each row is judged by its own text, repeated ones too.  Missing and very short texts get the share of good ones among
+    the labelled documents, so they stay where most of those are good.
+    """
     name = unused(docs, "score")
     scored = jobs.with_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), name)
     return scored.where(F.col(name) >= 0.5).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out toxic documents."""
+    """Leave out toxic documents.
+
+    Each row is judged by its own text, repeated ones too.  Missing and empty texts hold nothing toxic and stay.
+    """
     name = unused(docs, "score")
     scored = jobs.with_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), name)
     return scored.where(F.col(name) < 0.5).select(docs.columns)
@@ -49,7 +56,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of at most 4096 token ids."""
+    """Pack what is left into sequences of at most 4096 token ids.
+
+    Every row is packed, repeated ones too; a missing or empty text is just the id that ends a document.
+    """
     return pack(docs, definition_text(None, jobs.WORD_BPE), jobs.PACKED_END)
 
 
