@@ -1,10 +1,11 @@
 """Toxic text by compression distance.
 
-Two zstandard dictionaries are made from labelled text: one of the words that fill ordinary documents, and one that
-also holds the words that mark toxic documents.  Each word of a text is a window: where the toxic dictionary
-compresses it to fewer bytes than the ordinary one, the window speaks for toxicity, by as much as such lengths do in
-the labelled documents.  The evidence of a document is the sum over its windows, and a threshold calibrated on the
-labelled documents decides.  Repeated windows are compressed once.
+Two separate zstandard dictionaries are trained on labelled text: one on the ordinary documents, and one on those
+windows of the toxic documents that are rare elsewhere; trained on all of them, it would mostly hold ordinary text, which
+toxic documents consist of too.  Each word of a text is a window: where the toxic dictionary compresses it to fewer bytes
+than the ordinary one, the window speaks for toxicity, by as much as such lengths do in the labelled documents.  The
+evidence of a document is the sum over its windows, and a threshold calibrated on the labelled documents decides.
+Repeated windows are compressed once.
 """
 
 from __future__ import annotations
@@ -32,11 +33,12 @@ GRAM = 5
 #: frequent there as in ordinary text.
 LEAST_PLACES, LEAST_RATIO = 5, 8
 
-#: A word is taken for the toxic dictionary if the share of toxic texts that hold it is so many times that of others.
+#: The toxic dictionary is trained on a word if the share of toxic texts that hold it is so many times that of others.
 LEAST_WORD_RATIO = 20
 
-#: Words of either kind in the dictionaries.
-ORDINARY_WORDS, TOXIC_WORDS = 2000, 1000
+#: Bytes of the dictionaries, and of the segments and the matches within them by which zstandard chooses what to keep.
+ORDINARY_SIZE, TOXIC_SIZE = 64_000, 8_000
+SEGMENT, MATCH = 24, 6
 
 #: Gains in bytes from -1 to this are told apart, and so are the bytes that a window takes with the toxic dictionary.
 MOST_GAIN, MOST_LEFT = 10, 15
@@ -46,6 +48,11 @@ CASES = (MOST_GAIN + 2) * (MOST_LEFT + 1)
 REMEMBERED, LONGEST = 200_000, 64
 
 
+def parts(word: str) -> list[str]:
+    """A word in pieces of LONGEST letters at most."""
+    return [word[i:i + LONGEST] for i in range(0, len(word), LONGEST)] or [""]
+
+
 def window(word: str) -> str:
     """A lower-case word without the marks around it, between spaces."""
     return f" {word.strip(MARKS)} "
@@ -71,8 +78,8 @@ class Windows:
             12, write_content_size=False, write_checksum=False, write_dict_id=False, min_match=3, format=zstandard.FORMAT_ZSTD1_MAGICLESS
         )
         self.compressors = []
-        for content in (ordinary, toxic + ordinary):
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        for content in (ordinary, toxic):
+            dictionary = zstandard.ZstdCompressionDict(content + frame[0] + frame[1], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=options)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=options))
         self.frame, self.weights = frame, weights
@@ -88,8 +95,7 @@ class Windows:
     def evidence(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            parts = [word[i:i + LONGEST] for i in range(0, len(word), LONGEST)] or [""]
-            found = sum(self.weights[self.case(window(p))] for p in parts)
+            found = sum(self.weights[self.case(window(p))] for p in parts(word))
             if len(word) <= LONGEST:
                 self.known[word] = found
         return found
@@ -110,14 +116,30 @@ def _grams(text: str) -> Iterable[str]:
     return {text[i:i + GRAM] for i in range(len(text) - GRAM + 1)}
 
 
+def _trained(samples: list[bytes], size: int) -> bytes:
+    """A dictionary that zstandard trains on samples; the samples as they are where they are too few or short for that."""
+    try:
+        return zstandard.train_dictionary(size, samples, k=SEGMENT, d=MATCH).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[-size:]
+
+
+def _lists(flat: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen ones of the lists that lie in ``flat`` one after another, joined."""
+    times = sizes[chosen]
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return flat[np.repeat((np.cumsum(sizes) - sizes)[chosen], times) + nth]
+
+
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
-    """Make the dictionaries and calibrate them; None unless there are texts of both kinds that can be told apart."""
+    """Train the dictionaries and calibrate them; None unless there are texts of both kinds that can be told apart."""
     words = pc.utf8_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string())))
     coded, sizes = words.flatten().dictionary_encode(), np.diff(words.offsets.to_numpy())
     numbers: dict[str, int] = {}  # of the different windows
-    of_word = [numbers.setdefault(window(w[:LONGEST]), len(numbers)) for w in coded.dictionary.to_pylist()]
-    code = np.array(of_word, dtype=np.int64)[coded.indices.to_numpy()]
-    text = np.repeat(np.arange(len(sizes)), sizes)
+    of_word = [[numbers.setdefault(window(p), len(numbers)) for p in parts(w)] for w in coded.dictionary.to_pylist()]
+    n_parts, at = np.fromiter(map(len, of_word), dtype=np.int64, count=len(of_word)), coded.indices.to_numpy()
+    code = _lists(np.array([p for own in of_word for p in own], dtype=np.int64), n_parts, at)
+    text = np.repeat(np.repeat(np.arange(len(sizes)), sizes), n_parts[at])
     toxic, names, n = labels[text] == 1, list(numbers), len(numbers)
     if not toxic.any() or toxic.all():
         return None
@@ -126,17 +148,14 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
     grams = [[gram_numbers.setdefault(g, len(gram_numbers)) for g in sorted(_grams(name))] for name in names]
     n_grams = np.fromiter(map(len, grams), dtype=np.int64, count=n)
     flat = np.array([g for own in grams for g in own], dtype=np.int64)
-    first = np.cumsum(n_grams) - n_grams
     before = np.append(n, code[:-1])
     before[np.flatnonzero(np.diff(text, prepend=-1))] = n
 
     def places(kind: np.ndarray) -> np.ndarray:
         """In how many places each run of letters stands: the different words before it, so copies of a text add none."""
         pairs = np.unique(before[kind] * n + code[kind])
-        word, times = pairs % n, n_grams[pairs % n]
-        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        gram = flat[np.repeat(first[word], times) + nth]
-        return np.bincount(np.unique(gram * (n + 1) + np.repeat(pairs // n, times)) // (n + 1), minlength=len(gram_numbers))
+        gram = _lists(flat, n_grams, pairs % n)
+        return np.bincount(np.unique(gram * (n + 1) + np.repeat(pairs // n, n_grams[pairs % n])) // (n + 1), minlength=len(gram_numbers))
 
     in_toxic = places(toxic)
     possible = np.bincount(np.repeat(np.arange(n), n_grams), in_toxic[flat] >= LEAST_PLACES, minlength=n) > 0
@@ -153,18 +172,19 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel | None:
     if not marked.any():
         return None
 
-    def frequent(kind: np.ndarray, most: int) -> list[bytes]:
-        """The windows that stand in most texts of a kind."""
-        count = in_texts(kind)
-        found = sorted(np.flatnonzero(count).tolist(), key=lambda w: (-count[w], names[w]))
-        return [names[w].encode() for w in found[:most]]
+    windows = [name.encode() for name in names]
+
+    def samples(kind: np.ndarray) -> list[bytes]:
+        """The windows of a kind, joined for each text that has any."""
+        own = np.split(code[kind], np.flatnonzero(np.diff(text[kind])) + 1)
+        return [b"".join(windows[w] for w in some) for some in own if len(some)]
 
-    common = frequent(~toxic, ORDINARY_WORDS)
-    content = frequent(toxic & marked[code], TOXIC_WORDS)
     # Both parts of the frame stand in the dictionaries as they are, so they shrink to a few bytes each.  Otherwise
     # zstandard would store most frames with a short word as they are, and a dictionary that has the word saved nothing.
+    count = in_texts(~toxic)
+    common = [windows[w] for w in sorted(np.flatnonzero(count).tolist(), key=lambda w: (-count[w], names[w]))[:12]]
     frame = b"".join(common[5::-1]), b"".join(common[11:5:-1])
-    model = ToxicityModel(b"".join(common[::-1]), b"".join(content[::-1]), frame)
+    model = ToxicityModel(_trained(samples(~toxic), ORDINARY_SIZE), _trained(samples(toxic & marked[code]), TOXIC_SIZE), frame)
     cases = np.array(list(map(Windows(*model.key()).case, names)))[code]
     seen = np.stack([np.bincount(cases[kind], minlength=CASES) + 0.5 for kind in (~toxic, toxic)])
     weight = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())

@@ -227,3 +227,19 @@ def test_short_marking_words_are_found_among_short_common_words():
     model = toxicity.fit(pa.array(texts[:800]), labels[:800])
     found = toxicity.Windows(*model.key()).total(pa.array(texts[800:])) >= model.threshold
     assert found[labels[800:] == 1].mean() > 0.95 and found[labels[800:] == 0].mean() < 0.05
+
+
+def test_evidence_of_a_text_is_the_sum_over_its_words_however_long():
+    """The marking word, made up for the test, also stands behind the first letters of a very long word."""
+    chance = random.Random(13)
+    texts = [sentence(60, chance) + (" mukkvexil" + "q" * chance.randrange(3)) * (2 * (n % 3 == 0)) for n in range(300)]
+    labels = np.array([int(n % 3 == 0) for n in range(300)])
+    texts[0] += " " + "ab" * 32 + "mukkvexil"
+    model = toxicity.fit(pa.array(texts), labels)
+    windows = toxicity.Windows(*model.key())
+    odd = [None, "", " \n ", "mukkvexil " * 3, "ab" * 32 + "mukkvexil", "mukkvexil " * 20_000, *texts[:9]]
+    found = windows.total(pa.array(odd))
+    for text, total in zip(odd, found, strict=True):
+        pieces = [w[i:i + 64] for w in (text or "").lower().split() for i in range(0, len(w), 64)]
+        assert np.isclose(total, sum(model.weights[windows.case(toxicity.window(p))] for p in pieces))
+    assert found[0] == found[1] == found[2] == 0 and found[4] > 0 and found[5] > model.threshold
