@@ -44,33 +44,60 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, document string, lines int, node string").repartition(4)
 
 
-def distance_at_most_one(a, b):
+def word_distance(a, b):
     """Edit distance over words by dynamic programming."""
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         row, before = [i], row
         for j, y in enumerate(b, 1):
             row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
-    return row[-1] <= 1
+    return row[-1]
 
 
-def test_repeated_lines_equal_brute_force(documents):
+def repeats_by_brute_force(texts, near=5, far=20):
     seen, expected = [], {}
-    for n, text in enumerate(TEXTS):
+    for n, text in enumerate(texts):
         expected[n] = []
         for number, line in enumerate((text or "").split("\n")):
             words = tuple(line.lower().split())
             if len(words) < 5:
                 continue
-            near = len(words) >= 10
-            if any(words == s or near and len(s) >= 10 and abs(len(s) - len(words)) <= 1 and distance_at_most_one(words, s) for s in seen):
+            edits = (len(words) >= near) + (len(words) >= far)
+            if any(words == s or abs(len(s) - len(words)) <= edits and word_distance(words, s) <= edits for s in seen):
                 expected[n].append(number)
             seen.append(words)
-    assert {r.doc_id: r.repeated for r in line_dedup.repeated_lines(documents).collect()} == expected
+    return expected
+
+
+def test_repeated_lines_equal_brute_force(documents):
+    assert {r.doc_id: r.repeated for r in line_dedup.repeated_lines(documents).collect()} == repeats_by_brute_force(TEXTS)
     kept = {r.doc_id: r for r in line_dedup.without_repeated_lines(documents).collect()}
     assert kept[0].text == TEXTS[0] and kept[0].document == "x" and len(TEXTS) - 3 not in kept
 
 
+@pytest.mark.parametrize("near, far", [(5, 20), (10, 12)])
+def test_lines_up_to_three_edits_apart(spark, near, far):
+    """Lines of few different words, in which the places of edits are ambiguous, around the lengths where bounds change."""
+    chance, lines = random.Random(far), []
+    for n in range(160):
+        words = [chance.choice("ab" if n % 2 else "abcdefgh") for _ in range(chance.choice([5, 6, 9, 10, 11, 12, 13, 18, 19, 20, 21, 22, 30, 45]))]
+        lines.append(words)
+        for _ in range(2):
+            changed = list(words)
+            for _ in range(chance.randrange(1, 4)):
+                at = chance.choice([0, len(changed) - 1, chance.randrange(len(changed))])
+                changed[at:at + 1] = chance.choice([[], [chance.choice("abz")], [changed[at], chance.choice("abz")], [chance.choice("abz"), changed[at]]])
+            lines.append(changed)
+    chance.shuffle(lines)
+    texts = ["\n".join(" ".join(words) for words in lines[at:at + 7]) for at in range(0, len(lines), 7)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), near_words=near, far_words=far)
+    assert {r.doc_id: r.repeated for r in found.collect()} == repeats_by_brute_force(texts, near, far)
+
+
+def test_lines_of_an_empty_table(documents):
+    assert line_dedup.repeated_lines(documents.limit(0)).count() == line_dedup.without_repeated_lines(documents.limit(0)).count() == 0
+
+
 def test_short_lines_keep_a_document_whose_long_line_is_repeated(spark):
     notice = "this text may be copied by anyone who names its source"
     texts = [notice, f"{notice}\nred apples\n\ngreen pears", f" \n{notice}\n\u00a0"]
