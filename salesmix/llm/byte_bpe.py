@@ -98,24 +98,23 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
         self.matches: dict[str, bytes] = {}
 
-    def _match(self, match: str) -> bytes:
-        ids = self.matches.get(match)
-        if ids is None:
-            token = match.encode()
+    def _learn(self, stretches: list[str]) -> None:
+        """Encode new stretches of text; matches that several of them share are encoded once."""
+        split = list(map(self.pattern.findall, stretches))
+        new = {match: match.encode() for matches in split for match in matches if match not in self.matches}
+        rest = []
+        for match, token in new.items():
             rank = self.ranks.get(token)
-            found = self.transducer.encode(token) if rank is None else [rank]
-            ids = np.array(found, dtype="<u4").tobytes()
-            if len(match) <= LONGEST:
-                self.matches[match] = ids
-        return ids
-
-    def _ids(self, stretch: str) -> bytes:
-        ids = self.known.get(stretch)
-        if ids is None:
-            ids = b"".join(map(self._match, self.pattern.findall(stretch)))
-            if len(stretch) <= LONGEST:
-                self.known[stretch] = ids
-        return ids
+            if rank is None:
+                rest.append(match)
+            else:
+                self.matches[match] = rank.to_bytes(4, "little")
+        self.matches.update(zip(rest, self.transducer.encode_all([new[match] for match in rest]), strict=True))
+        for stretch, matches in zip(stretches, split, strict=True):
+            self.known[stretch] = b"".join(map(self.matches.__getitem__, matches))
+        for match in rest:
+            if len(match) > LONGEST:
+                del self.matches[match]
 
     @no_cycles()
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -130,7 +129,12 @@ class ByteBpe:
         else:
             parts = pc.split_pattern(marked, "\x01")
         coded, ends = parts.flatten().dictionary_encode(), parts.offsets.to_numpy()
-        found = pa.array(map(self._ids, coded.dictionary.to_pylist()), type=pa.large_binary())
+        distinct = coded.dictionary.to_pylist()
+        self._learn([stretch for stretch in distinct if stretch not in self.known])
+        found = pa.array(map(self.known.__getitem__, distinct), type=pa.large_binary())
+        for stretch in distinct:
+            if len(stretch) > LONGEST:
+                del self.known[stretch]
         _, offsets, ids = (joined := found.take(coded.indices)).buffers()
         offsets = np.frombuffer(offsets, dtype=np.int64)[:len(joined) + 1] // 4
         return pa.array(np.frombuffer(ids or b"", dtype="<u4")), offsets[ends - ends[0]]

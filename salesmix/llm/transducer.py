@@ -6,18 +6,87 @@ follows all tokens that may be under way at once.  One of its states is the set
 the place reached in the tree of tokens and the tokens to write should it win.  What all possibilities agree on is
 written at once, so output follows input after a bounded lookahead, at most the longest token.  States and their
 transitions are worked out when first met and remembered.
+
+Many short texts take the transducer's steps together, in numpy: in each round all of them read their next byte, and
+the possibilities of all are one list.  That needs no remembered states, of which texts full of rare words have too many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+
+from salesmix.llm.word_bpe import PairTable
+
 #: States remembered; the machine starts afresh between two texts when it knows more.
 REMEMBERED_STATES = 300_000
 
 #: Rank of what doesn't join.
 NEVER = 1 << 62
 
+#: Texts that take their steps together, and the longest of them in bytes.
+TOGETHER, SHORT = 50_000, 64
+
+#: Slots for remembered answers to whether one token may follow another.
+ANSWERS = 1 << 20
+
+
+class Followers:
+    """Tells for many pairs of tokens at once whether the second may stand after the first, as ``may_follow`` does."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        size = max(ranks.values()) + 1
+        splits = [(ranks[t[:i]], ranks[t[i:]], r, len(t)) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
+        left, right, whole, length = np.array(splits, dtype=np.int64).reshape(-1, 4).T
+        self.pairs, self.across = PairTable(left, right), np.append(whole, NEVER)
+        # The two tokens that join to a token, and the rank of that join (-1: it is a byte, or its bytes give other tokens).
+        self.first, self.second, self.made = np.zeros(size, np.int32), np.zeros(size, np.int32), np.full(size, -1)
+        self.stands = np.zeros(size, bool)
+        self.stands[[r for t, r in ranks.items() if len(t) == 1]] = True
+        for n in np.unique(length):  # the halves of a token are shorter than it
+            a, b, t = (x[length == n] for x in (left, right, whole))
+            fit = self.stands[a] & self.stands[b] & (self.made[a] < t) & (self.made[b] < t)
+            a, b, t = a[fit], b[fit], t[fit]
+            fit = self._apart(a, b, t)
+            self.first[t[fit]], self.second[t[fit]], self.made[t[fit]], self.stands[t[fit]] = a[fit], b[fit], t[fit], True
+        self.asked, self.answers = np.full(ANSWERS, -1), np.zeros(ANSWERS, bool)
+
+    def _apart(self, left: np.ndarray, right: np.ndarray, below: np.ndarray) -> np.ndarray:
+        """Whether no join across the border comes before those that build the tokens, nor after them under ``below``.
+
+        The joins on both sides of the border are undone, the last one first.
+        """
+        apart, going = np.ones(len(left), bool), np.arange(len(left))
+        next_left = next_right = below
+        while len(going):
+            across = self.across[self.pairs.find(left, right)]
+            joins = (across < next_left) & (across <= next_right)
+            apart[going[joins]] = False
+            made_left, made_right = self.made[left], self.made[right]
+            stay = np.flatnonzero(~joins & (np.maximum(made_left, made_right) >= 0))
+            going, left, right, next_left, next_right, made_left, made_right = (
+                x[stay] for x in (going, left, right, next_left, next_right, made_left, made_right))
+            undo = made_left > made_right
+            next_left, next_right = np.where(undo, made_left, next_left), np.where(undo, next_right, made_right)
+            left, right = np.where(undo, self.second[left], left), np.where(undo, right, self.first[right])
+        return apart
+
+    def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``left`` is -1 at the start of a text."""
+        keys = left.astype(np.int64) << 32 | right
+        slots = (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+        found = np.where(left < 0, self.stands[right], self.answers[slots])
+        new = np.flatnonzero((self.asked[slots] != keys) & (left >= 0))
+        if len(new):
+            _, one = np.unique(keys[new], return_index=True)
+            one = new[one]
+            answers = self.stands[right[one]] & self._apart(left[one], right[one], np.full(len(one), NEVER))
+            found[new] = answers[np.searchsorted(keys[one], keys[new])]
+            # Of pairs for the same slot the last one stays, in both arrays.
+            self.asked[slots[one]], self.answers[slots[one]] = keys[one], answers
+        return found
+
 
 class BpeTransducer:
     """Encodes byte strings by ranks: two neighbouring tokens join if their bytes together have a rank, the lowest
@@ -30,6 +99,7 @@ class BpeTransducer:
         self.ranks = ranks
         self.children: list[dict[int, int]] = [{}]  # the tree of tokens, by next byte
         self.token_at: list[bytes | None] = [None]  # the token that ends at a node
+        edges = []  # the one to node i + 1 is number i
         for token in ranks:
             node = 0
             for byte in token:
@@ -38,8 +108,12 @@ class BpeTransducer:
                     child = self.children[node][byte] = len(self.children)
                     self.children.append({})
                     self.token_at.append(None)
+                    edges.append((node, byte))
                 node = child
             self.token_at[node] = token
+        self.edges = PairTable(*np.array(edges, dtype=np.int64).T)
+        self.ends = np.array([-1 if t is None else ranks[t] for t in self.token_at[1:]])
+        self.followers = Followers(ranks)
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.growth: dict[tuple[bytes, bool], list[tuple[bytes, int]]] = {}
         self._restart()
@@ -148,3 +222,49 @@ class BpeTransducer:
                 out += written
         out += self.endings[state]
         return out
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """The token ids of each text as little-endian unsigned 32-bit integers."""
+        out: list[bytes] = [b""] * len(texts)
+        lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        for i in np.flatnonzero(lengths > SHORT).tolist():
+            out[i] = np.array(self.encode(texts[i]), dtype="<u4").tobytes()
+        order = np.argsort(-lengths, kind="stable")
+        order = order[(lengths[order] <= SHORT) & (lengths[order] > 0)]
+        for at in range(0, len(order), TOGETHER):
+            own = order[at:at + TOGETHER].tolist()
+            for i, ids in zip(own, self._together([texts[i] for i in own]), strict=True):
+                out[i] = ids
+        return out
+
+    def _together(self, texts: list[bytes]) -> list[bytes]:
+        """``encode_all`` for texts of at least a byte, the longest first."""
+        lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        data, starts = np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum(lengths) - lengths
+        # The last token of each prefix and where it begins.
+        last = np.full((len(texts), lengths[0] + 1), -1, dtype=np.int32)
+        begins = np.zeros(last.shape, dtype=np.int16)
+        text = begin = node = np.zeros(0, dtype=np.int64)  # tokens under way
+        for place in range(int(lengths[0])):
+            reading = int(np.searchsorted(-lengths, -place))  # texts longer than that
+            more = text < reading
+            text = np.concatenate([text[more], np.arange(reading)])
+            begin = np.concatenate([begin[more], np.full(reading, place)])
+            node = np.concatenate([node[more], np.zeros(reading, dtype=np.int64)])
+            edge = self.edges.find(node, data[starts[text] + place])
+            on = np.flatnonzero(edge < self.edges.none)
+            text, begin, edge = text[on], begin[on], edge[on]
+            node, token = edge.astype(np.int64) + 1, self.ends[edge]
+            ended = np.flatnonzero(token >= 0)
+            ended = ended[self.followers.may_follow(last[text[ended], begin[ended]], token[ended])]
+            last[text[ended], place + 1], begins[text[ended], place + 1] = token[ended], begin[ended]
+        ids, n_ids = np.full(last.shape, -1, dtype=np.int32), np.zeros(len(texts), dtype=np.int64)
+        going, end, column = np.arange(len(texts)), lengths, last.shape[1]
+        while len(going):  # from the last token back to the first
+            column -= 1
+            ids[going, column] = last[going, end]
+            n_ids[going] += 1
+            end = begins[going, end]
+            going, end = going[end > 0], end[end > 0]
+        flat, ends = ids[ids >= 0].astype("<u4").tobytes(), (4 * np.cumsum(n_ids)).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]

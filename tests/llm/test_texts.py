@@ -62,6 +62,17 @@ def test_bytes_are_encoded_as_by_tiktoken(texts):
         assert ["".join(codec.decode_stream(p, window)) for p in parts] == texts
 
 
+def test_rare_words_leave_no_states_behind():
+    codec = byte_bpe.ByteBpe(RANKS)
+    words = [f" {a}qz{b}xk{c}" for a in "abcdefgh" for b in "iou" for c in "vwxyz"]  # made up for the test
+    ids, offsets = codec.encode(pa.array(["".join(words), "w" * 300]))
+    expected = [codec.transducer.encode(w.encode()) for w in words]
+    assert ids.to_pylist()[:offsets[1]] == sum(expected, [])
+    again = byte_bpe.ByteBpe(RANKS)
+    again.encode(pa.array(["".join(words)]))
+    assert len(again.transducer.states) == 1
+
+
 def test_ranks_file_is_read():
     first = RANKS.split("\n", 1)[0].split()
     assert byte_bpe.byte_bpe(RANKS).ranks[base64.b64decode(first[0])] == int(first[1])
