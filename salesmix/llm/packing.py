@@ -149,13 +149,13 @@ def pack(
             document, start, length, sequence, offset = pack_lengths(lengths, window)
             bounds = np.concatenate([[0], np.cumsum(length)])
             values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(length), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
-            out = pa.RecordBatch.from_arrays(
-                [keys.take(pa.array(document)), *(pa.array(x, pa.int64()) for x in (start, length, lengths[document], first_sequence + sequence, offset)), values.cast(pa.binary())],
-                [id_column, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
-            )
+            columns = [keys.take(pa.array(document)), *(pa.array(x, pa.int64()) for x in (start, length, lengths[document], first_sequence + sequence, offset))]
             first_sequence += int(sequence.max()) + 1
-            for at in range(0, len(out), 2000):
-                yield out.slice(at, 2000)
+            for at in range(0, len(values), 2000):  # the ids are copied a slice at a time
+                yield pa.RecordBatch.from_arrays(
+                    [*(column.slice(at, 2000) for column in columns), values.slice(at, 2000).cast(pa.binary())],
+                    [id_column, "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
+                )
 
         for batch in batches:
             for part in steps(batch, text_column):

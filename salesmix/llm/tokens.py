@@ -137,10 +137,14 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 
 
 def steps(batch: pa.RecordBatch, text: str, size: int = BYTES_PER_STEP) -> Iterator[pa.RecordBatch]:
-    """``batch`` in consecutive slices of about ``size`` bytes of text each, of one row at least."""
+    """``batch`` in consecutive slices of about ``size`` bytes of text each, of one row at least.
+
+    After each, Arrow gives back the memory that it no longer uses and would otherwise keep in every worker.
+    """
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     before, first = np.cumsum(lengths) - lengths, 0
     while first < len(batch):
         end = max(first + 1, int(np.searchsorted(before, before[first] + size)))
         yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
         first = end

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesmix.llm import byte_bpe, packing, token_files, token_rollup
-from salesmix.llm.tokens import definition_text, word_tokenizer
+from salesmix.llm.tokens import definition_text, steps, word_tokenizer
 
 WORDS = definition_text(None, "word_bpe_49k.json")
 RANKS = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -62,6 +63,15 @@ def test_bytes_are_encoded_as_by_tiktoken(texts):
         assert ["".join(codec.decode_stream(p, window)) for p in parts] == texts
 
 
+def test_unused_memory_is_given_back_between_steps(monkeypatch):
+    given_back = []
+    pool = SimpleNamespace(release_unused=lambda: given_back.append(True))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batch = pa.record_batch({"text": ["ten bytes."] * 3 + [None]})
+    assert [len(part) for part in steps(batch, "text", 10)] == [1, 1, 1, 1]
+    assert len(given_back) == 4
+
+
 def test_rare_words_leave_no_states_behind():
     codec = byte_bpe.ByteBpe(RANKS)
     words = [f" {a}qz{b}xk{c}" for a in "abcdefgh" for b in "iou" for c in "vwxyz"]  # made up for the test
