@@ -10,6 +10,7 @@ import zipfile
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from salesmix.operators import deliveries
@@ -161,6 +162,19 @@ def test_archives_in_a_folder_are_read_in_parts(spark, scratch):
     tracemalloc.stop()
 
 
+def test_one_archive_of_a_batch_is_copied_at_a_time():
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("a.csv", b"id\n" + b"1\n" * 1_000_000)  # made up for the test
+    batch = pa.record_batch({"delivery_id": [str(n) for n in range(8)], "content": [content.getvalue()] * 8})
+    tracemalloc.start()
+    names = [row["member_path"] for found in source._member_batches([batch]) for row in found.to_pylist()]
+    packed = sum(len(found) for found in source._packed_batches([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names == ["a.csv"] * 8 and packed == 8 and peak < 8_000_000
+
+
 def test_strict_landing_fails_on_missing_source(spark, scratch):
     import pytest
 
