@@ -175,6 +175,15 @@ def test_one_archive_of_a_batch_is_copied_at_a_time():
     assert names == ["a.csv"] * 8 and packed == 8 and peak < 8_000_000
 
 
+def test_records_are_numbered_on_from_batch_to_batch(monkeypatch):
+    monkeypatch.setattr(source, "RECORD_BATCH", 2)
+    archives = pa.record_batch({"delivery_id": ["d"], "content": [_zip({"a.csv": "id\n1\n2\n", "b.csv": "", "c.csv": "no\n3\n"})]})
+    found = list(source._record_batches(source._packed_batches([archives]), with_header=True))
+    rows = [(r["member_path"], r["record_no"], r["record"], r["header"]) for batch in found for r in batch.to_pylist()]
+    assert [len(batch) for batch in found] == [2, 1, 2]
+    assert rows == [("a.csv", 0, "id", "id"), ("a.csv", 1, "1", "id"), ("a.csv", 2, "2", "id"), ("c.csv", 0, "no", "no"), ("c.csv", 1, "3", "no")]
+
+
 def test_strict_landing_fails_on_missing_source(spark, scratch):
     import pytest
 
