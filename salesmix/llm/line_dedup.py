@@ -4,9 +4,10 @@ Lines are compared as sequences of lower-case words.  Leaving out words of a lin
 of edits it is allowed, gives its deletion neighbourhood; lines that few edits (words replaced, added or left out) turn
 into one another share a variant.  Variants are joined as hashed keys, and each pair found is then compared word by word.
 
-Three things keep the join small without losing a pair.  Equal lines count as one, by a 128-bit digest.  Edits can't touch
-all parts of a line if it has one part more than edits, so only lines that share a part with another line make variants.
-And the first edit between two lines is where their words first differ, the last one where they last differ, so words are
+Four things keep the join small without losing a pair.  Equal lines count as one, by a 128-bit digest.  Edits can't touch
+all parts of a line if it has one part more than edits, so only lines that share a part with another line are looked at.
+Where few lines share a part, they are compared with each other directly, and only lines that share one with many make
+variants.  And the first edit between two lines is where their words first differ, the last one where they last differ, so words are
 only left out where the words before them, or those after them, go on differently in another line.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,9 @@ INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
 #: So many words at either end of a line are always left out: too many lines begin or end alike to look up how they go on.
 ENDS = 3
 
+#: Lines are compared one by one with those that share a part with them, where no more than so many lines share it.
+FEW = 16
+
 
 class Bound(NamedTuple):
     """How many edits a line may be away from an earlier one: one from ``near`` words on, two from ``far`` words on."""
@@ -43,25 +48,32 @@ class Bound(NamedTuple):
         return (words >= self.near) + (words >= self.far)
 
 
-def shared_parts(words: list[str], bound: Bound) -> list[int]:
-    """Hashes of parts of a line, of which it shares one at least with any line that is few enough edits away.
+@lru_cache(maxsize=4096)
+def _part_places(words: int, bound: Bound) -> list[tuple[int, int, int]]:
+    """Where the parts of a line of so many words begin and end, and which kind of part each is (0: first, 1: last, 2: middle).
 
-    The parts follow from the length of the shorter line of a pair, so those for slightly shorter lines are added.  Their
-    sizes are rounded, so most of these are the same.
+    They follow from the length of the shorter line of a pair, so those for slightly shorter lines are added.  Their sizes
+    are rounded, so most of these are the same.
     """
-    digest, sizes = xxhash.xxh3_64_intdigest, set()
-    for shorter in range(max(2, len(words) - 2), len(words) + 1):
+    sizes = set()
+    for shorter in range(max(2, words - 2), words + 1):
         edits = bound.edits(shorter + 2)
         if edits:
             size = max(1, shorter // 2 if edits == 1 else (shorter - 1) // 3)
             step = max(0, size.bit_length() - 3)
             sizes.add((edits, size >> step << step))
-    found = set()
+    places = set()
     for edits, size in sizes:
-        found |= {digest(" ".join(words[:size]), 0) >> 1, digest(" ".join(words[-size:]), 1) >> 1}
+        places |= {(0, size, 0), (max(0, words - size), words, 1)}
         if edits == 2:  # the part between may have moved by a word
-            found |= {digest(" ".join(words[at:at + size]), 2) >> 1 for at in (size, size + 1)}
-    return list(found)
+            places |= {(at, at + size, 2) for at in (size, size + 1)}
+    return sorted(places)
+
+
+def shared_parts(words: list[str], bound: Bound) -> list[int]:
+    """Hashes of parts of a line, of which it shares one at least with any line that is few enough edits away."""
+    digest = xxhash.xxh3_64_intdigest
+    return list({digest(" ".join(words[start:end]), kind) >> 1 for start, end, kind in _part_places(len(words), bound)})
 
 
 def _digest(words: str) -> tuple[int, int]:
@@ -143,33 +155,9 @@ def few_edits_apart(a: list[str], b: list[str], edits: int) -> bool:
     return any(few_edits_apart(x, y, edits - 1) for x, y in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
 
 
-def _near_lines(documents: DataFrame, distinct: DataFrame, id_column: str, text_column: str, bound: Bound) -> DataFrame:
-    """Digests (high, low) of the distinct lines that have an earlier line few enough edits away."""
-    keys = distinct.select("place", "high", "low", F.explode("parts").alias("part"))
-    crowded = keys.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    sharing = keys.join(crowded, "part").select("place", "high", "low").distinct()
-    # One row per document for its lines (at most as many as it has), so its text is joined once.
-    wanted = sharing.groupBy(F.col("place.document").alias("document")).agg(F.collect_list(F.struct("place.line", "high", "low")).alias("wanted"))
-    texts = documents.select(F.col(id_column).alias("document"), F.col(text_column).alias("text")).join(wanted, "document")
-    id_type = dict(documents.dtypes)[id_column]
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in steps(batch, "text"):
-                rows, out = [], []
-                for row, (text, lines) in enumerate(zip(part.column("text").to_pylist(), part.column("wanted").to_pylist(), strict=True)):
-                    split = (text or "").split("\n")
-                    for line in lines:
-                        words = " ".join(split[line["line"]].lower().split()) if line["line"] < len(split) else ""
-                        if _digest(words) == (line["high"], line["low"]):  # else it is a line of another text under this id
-                            rows.append(row)
-                            out.append(line | {"words": words})
-                columns = pa.RecordBatch.from_pylist(out, schema=picked)
-                yield pa.RecordBatch.from_arrays([part.column("document").take(pa.array(rows, pa.int64())), *columns.columns], ["document", *picked.names])
-
-    picked = pa.schema([("line", pa.int32()), ("high", pa.int64()), ("low", pa.int64()), ("words", pa.string())])
-    lines = stored(texts.mapInArrow(pick, f"document {id_type}, line int, high long, low long, words string"), "near-lines")
-
+def _pairs_by_variants(lines: DataFrame, id_type: str, bound: Bound) -> DataFrame:
+    """Pairs (place, other) of lines and earlier ones that share a variant.  Any line with an earlier one few enough edits
+    away is in a pair with such a one."""
     def per_line(make: Callable[[dict], tuple[np.ndarray, ...]], *names: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         """Rows of the columns ``names`` that ``make`` gives for each line, with its document and line number."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +198,43 @@ def _near_lines(documents: DataFrame, distinct: DataFrame, id_column: str, text_
     key = ["variant", "one", "two"]
     first = sharing_gaps.groupBy(key).agg(*(F.min(F.when(F.col("gaps") <= n, F.col("place"))).alias(f"first_{n}") for n in range(3)))
     other = F.when(F.col("most") >= 2, F.col("first_2")).when(F.col("most") == 1, F.col("first_1")).when(F.col("most") == 0, F.col("first_0"))
-    pairs = sharing_gaps.join(first, key).select("place", other.alias("other")).where("other < place").distinct()
+    return sharing_gaps.join(first, key).select("place", other.alias("other")).where("other < place")
+
+
+def _near_lines(documents: DataFrame, distinct: DataFrame, id_column: str, text_column: str, bound: Bound) -> DataFrame:
+    """Digests (high, low) of the distinct lines that have an earlier line few enough edits away.
+
+    Two such lines share a part.  Either few lines share it, and they are compared directly, or both lines are crowded.
+    """
+    keys = distinct.select("place", "high", "low", F.explode("parts").alias("part"))
+    shared = keys.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    sharing = stored(keys.join(shared.hint("shuffle_hash"), "part"), "shared-parts")
+    by_line = sharing.groupBy("place", "high", "low").agg((F.max("n") > FEW).alias("crowded"))
+    # One row per document for its lines (at most as many as it has), so its text is joined once.
+    wanted = by_line.groupBy(F.col("place.document").alias("document")).agg(F.collect_list(F.struct("place.line", "high", "low", "crowded")).alias("wanted"))
+    texts = documents.select(F.col(id_column).alias("document"), F.col(text_column).alias("text")).join(wanted.hint("shuffle_hash"), "document")
+    id_type = dict(documents.dtypes)[id_column]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in steps(batch, "text"):
+                rows, out = [], []
+                for row, (text, lines) in enumerate(zip(part.column("text").to_pylist(), part.column("wanted").to_pylist(), strict=True)):
+                    split = (text or "").split("\n")
+                    for line in lines:
+                        words = " ".join(split[line["line"]].lower().split()) if line["line"] < len(split) else ""
+                        if _digest(words) == (line["high"], line["low"]):  # else it is a line of another text under this id
+                            rows.append(row)
+                            out.append(line | {"words": words})
+                columns = pa.RecordBatch.from_pylist(out, schema=picked)
+                yield pa.RecordBatch.from_arrays([part.column("document").take(pa.array(rows, pa.int64())), *columns.columns], ["document", *picked.names])
+
+    picked = pa.schema([("line", pa.int32()), ("high", pa.int64()), ("low", pa.int64()), ("crowded", pa.bool_()), ("words", pa.string())])
+    lines = stored(texts.mapInArrow(pick, f"document {id_type}, line int, high long, low long, crowded boolean, words string"), "near-lines")
+
+    together = sharing.where(F.col("n") <= FEW).groupBy("part").agg(F.collect_list("place").alias("places"))
+    few = together.select(F.explode("places").alias("place"), "places").select("place", F.explode("places").alias("other")).where("other < place")
+    pairs = few.unionByName(_pairs_by_variants(lines.where("crowded"), id_type, bound)).distinct()
 
     own = lines.select(F.struct("document", "line").alias("place"), "high", "low", "words")
     both = pairs.join(own, "place").join(own.select(F.col("place").alias("other"), F.col("words").alias("other_words")), "other")
@@ -241,14 +265,18 @@ def repeated_lines(
     lines = stored(line_keys(known_documents, id_column, text_column, least_words, bound), "line-keys")
     place = F.struct("document", "line")
     distinct = stored(
-        lines.groupBy("high", "low").agg(F.min(place).alias("place"), F.any_value("parts").alias("parts")),
+        lines.groupBy("high", "low").agg(F.min(place).alias("place"), F.any_value("parts").alias("parts"), F.count("*").alias("copies")),
         "distinct-lines",
     )
-    near = _near_lines(documents, distinct, id_column, text_column, bound).withColumn("near", F.lit(True))
+    near = _near_lines(documents, distinct, id_column, text_column, bound)
+    copied = distinct.where("copies > 1").select("high", "low", "place", F.lit(False).alias("near"))
     # Stored apart, so that the join with all lines is alone in its stage and Spark can split a very frequent line.
-    known = stored(distinct.select("high", "low", "place").join(near, ["high", "low"], "left"), "known-lines")
-    repeated = lines.select("document", "line", "high", "low").join(known, ["high", "low"]).select(
-        "document", "line", (F.coalesce("near", F.lit(False)) | (place != F.col("place"))).alias("repeats")
+    known = stored(
+        copied.unionByName(near.withColumn("near", F.lit(True)), allowMissingColumns=True).groupBy("high", "low").agg(F.min("place").alias("place"), F.max("near").alias("near")),
+        "known-lines",
+    )
+    repeated = lines.select("document", "line", "high", "low").join(known.hint("shuffle_hash"), ["high", "low"], "left").select(
+        "document", "line", F.coalesce(F.col("near") | (place != F.col("place")), F.lit(False)).alias("repeats")
     )
     found = repeated.groupBy("document").agg(
         F.count("*").alias("n_lines"), F.sort_array(F.collect_set(F.when(F.col("repeats"), F.col("line")))).alias("repeated")

@@ -94,6 +94,26 @@ def test_lines_up_to_three_edits_apart(spark, near, far):
     assert {r.doc_id: r.repeated for r in found.collect()} == repeats_by_brute_force(texts, near, far)
 
 
+def test_only_lines_with_many_alike_are_compared_by_variants(spark, monkeypatch):
+    """Made-up lines that 1 to 39 others resemble: all near ones are found, and variants are made of the larger groups only."""
+    chance, lines, tables, keep = random.Random(5), [], {}, line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df, purpose: tables.setdefault(purpose, keep(df, purpose)))
+    sizes = [2, 3, line_dedup.FEW, line_dedup.FEW + 1, 40]
+    for group, size in enumerate(sizes):
+        words = [f"{group}{word}" for word in sentence(24, chance).split(" ")]
+        for n in range(size):
+            changed = list(words)
+            for at in chance.sample([0, 1, 2, 3, 20, 21, 22, 23], n % 4):
+                changed[at] = f"slot{chance.randrange(4)}"
+            lines.append(changed)
+    chance.shuffle(lines)
+    texts = [" ".join(words) for words in lines]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.repeated for r in found.collect()} == repeats_by_brute_force(texts)
+    made = {lines[r.document][10][0] for r in tables["line-variants"].select("document").distinct().collect()}
+    assert made and made <= {str(group) for group, size in enumerate(sizes) if size > line_dedup.FEW}
+
+
 def test_lines_of_an_empty_table(documents):
     assert line_dedup.repeated_lines(documents.limit(0)).count() == line_dedup.without_repeated_lines(documents.limit(0)).count() == 0
 
